@@ -72,7 +72,7 @@ def _row(metric: str, key: Column, n: Column, at: Column | None = None) -> Colum
     )
 
 
-def metric_rows(events: DataFrame, with_history_metrics: bool = True) -> DataFrame:
+def metric_rows(events: DataFrame, with_history_metrics: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per (event, metric it feeds): ``metric, key, n, at, at_missing``.
 
     The four live metrics come first: the fatal error count (every event,
@@ -80,7 +80,8 @@ def metric_rows(events: DataFrame, with_history_metrics: bool = True) -> DataFra
     event, so months without a match appear with 0), events per raw date,
     and application busy events per node (matching events only). The batch
     layer adds events per level, FATAL events per node, events per message
-    and the earliest time of a Lustre mount failure.
+    and the earliest time of a Lustre mount failure. ``keep`` names event
+    frame columns carried onto every row.
     """
     one = F.lit(1)
     rows = [
@@ -100,7 +101,7 @@ def metric_rows(events: DataFrame, with_history_metrics: bool = True) -> DataFra
             ),
         ]
     present = F.filter(F.array(*rows), lambda r: r.isNotNull())
-    return events.select(F.inline(present))
+    return events.select(*keep, F.inline(present))
 
 
 def sum_metric_rows(rows: DataFrame) -> DataFrame:

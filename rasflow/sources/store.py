@@ -56,6 +56,14 @@ class ViewStore:
             .save(self.path(name))
         )
 
+    def write_snapshots(self, df: DataFrame, name: str) -> None:
+        """Replace a view's whole snapshot history at once (``df`` has ``epoch_id``).
+
+        Used when a replay recomputes every epoch: the history is one table
+        with an ``epoch_id`` column rather than one folder per epoch.
+        """
+        self._writer(df).mode("overwrite").save(self.path(name))
+
     def overwrite_snapshot(self, df: DataFrame, epoch_id: int, name: str) -> None:
         """Keep only the newest micro-batch's result in the view."""
         tagged = df.withColumn("epoch_id", F.lit(epoch_id).cast("bigint"))
