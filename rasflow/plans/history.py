@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rasflow.functions.parsing import parse_log_lines as parse_lines
+from rasflow.functions.predicates import has_level
 from rasflow.operators import analyses
+from rasflow.operators.heavy_hitters import approx_top_k
 from rasflow.plans import batch
 from rasflow.schema import EVENT_COLUMNS
 from rasflow.session import fresh_folder, use_utc
@@ -111,3 +113,19 @@ def batch_counts(spark: SparkSession, root: str) -> DataFrame:
     store = batch_store(spark)
     batch.run_batch_views(spark, log_events(spark, root), store)
     return batch.live_metric_counts(batch.read_counts(spark, store))
+
+
+def approx_top_fatal_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Top twenty FATAL nodes from bounded summaries; counts short by at most N/2001."""
+    events = log_events(spark, root).where(has_level("FATAL"))
+    return approx_top_k(events, "node", 20)
+
+
+def approx_top_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Top twenty exact messages from bounded summaries; counts short by at most N/2001."""
+    return approx_top_k(log_events(spark, root), "message_content", 20)
+
+
+def approx_top_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Top five raw dates from bounded summaries; counts short by at most N/2001."""
+    return approx_top_k(log_events(spark, root), "date", 5)
