@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,16 @@ def date_month(date: str = "date") -> Column:
     return F.concat(F.substring(date, 1, 4), F.lit("-"), F.substring(date, 6, 2))
 
 
+def with_year_month(logs: DataFrame) -> DataFrame:
+    """Adds ``year_month``: the unpadded month of the event time."""
+    return logs.withColumn("year_month", year_month())
+
+
+def with_date_month(logs: DataFrame) -> DataFrame:
+    """Adds ``year_month``: the zero-padded month of the written date."""
+    return logs.withColumn("year_month", date_month())
+
+
 def dashed_date(date: str = "date") -> Column:
     """The date text with '.' written as '-', so both spellings of a day agree."""
     return F.translate(F.col(date), ".", "-")

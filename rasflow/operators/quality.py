@@ -65,10 +65,24 @@ def date_datetime_mismatch(events: DataFrame) -> DataFrame:
     )
 
 
+def repeated_hash_rows(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose value shares its 64-bit hash with another row.
+
+    Only hashes are shuffled to find them, so the full texts of lines that
+    occur once never cross the network. Equal values always share a hash,
+    so no repeated value is missed; a collision only lets a few unique
+    values through, which the exact grouping that follows removes.
+    """
+    hashed = df.withColumn("_h", F.xxhash64(F.col(column)))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= 2).select("_h")
+    return hashed.join(repeated, "_h", "left_semi").drop("_h")
+
+
 def duplicate_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     """Exact line texts that occur more than once, with their number of copies."""
     return (
-        lines.groupBy(column)
+        repeated_hash_rows(lines, column)
+        .groupBy(column)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
@@ -83,7 +97,7 @@ def duplicate_records(records: DataFrame) -> DataFrame:
     """
     first = F.min(F.struct("timestamp", "partition", "offset"))
     return (
-        records.where(F.col("value").isNotNull())
+        repeated_hash_rows(records.where(F.col("value").isNotNull()), "value")
         .groupBy("value")
         .agg(F.count(F.lit(1)).alias("copies"), first.alias("first"))
         .where(F.col("copies") >= 2)

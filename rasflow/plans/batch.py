@@ -26,7 +26,6 @@ from rasflow.functions.predicates import (
 )
 from rasflow.schema import (
     APP_BUSY_NUM,
-    BATCH_VIEWS,
     DATE_COUNT,
     EARLIEST_FATAL_KERNEL_DATE,
     ERRORS_COUNT,
@@ -51,6 +50,11 @@ EARLIEST_MATCH = "earliest_match"
 
 COUNTS_VIEW = "counts"
 
+# The stacked views as stored: the partition column last.
+STORED_VIEWS_SCHEMA = T.StructType(
+    [f for f in STACKED_VIEW_SCHEMA.fields if f.name != "view"] + [T.StructField("view", T.StringType())]
+)
+
 COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("metric", T.StringType()),
@@ -227,21 +231,48 @@ def stack_views(views: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+VIEWS_TABLE = "views"
+
+
 def run_batch_views(spark: SparkSession, events: DataFrame, store: ViewStore) -> DataFrame:
     """Replace the eight batch views (and the uncut counts) in ``store``.
 
-    Returns the stored views, stacked. A rerun over the same input writes
-    the same tables.
+    The views are written in one job as one table partitioned by view name,
+    so each view is its own folder (``views/view=<name>``) and a rerun
+    replaces every one of them. Returns the stored views, stacked.
     """
     store.write_view(history_counts(events), COUNTS_VIEW)
     counts = store.read_view(spark, COUNTS_VIEW)
-    for name, view in views_from_counts(counts).items():
-        store.write_view(view, name)
+    (
+        stack_views(views_from_counts(counts))
+        .coalesce(1)
+        .write.format(store.format)
+        .options(**store.options)
+        .mode("overwrite")
+        .partitionBy("view")
+        .save(store.path(VIEWS_TABLE))
+    )
     return read_stacked_views(spark, store)
 
 
 def read_stacked_views(spark: SparkSession, store: ViewStore) -> DataFrame:
-    return stack_views({name: store.read_view(spark, name) for name in BATCH_VIEWS})
+    """All stored batch views in the stacked ``view, position, item, n, at`` layout."""
+    stored = store.read_view(spark, VIEWS_TABLE, STORED_VIEWS_SCHEMA)
+    return stored.select(*STACKED_VIEW_SCHEMA.fieldNames())
+
+
+def read_batch_view(spark: SparkSession, store: ViewStore, name: str) -> DataFrame:
+    """One stored batch view in its own columns, plus ``position``."""
+    rows = read_stacked_views(spark, store).where(F.col("view") == name)
+    item, count = VIEW_ITEM[name], VIEW_COUNT[name]
+    cols = [F.col("position")]
+    if item:
+        cols.append(F.col("item").alias(item))
+    if count:
+        cols.append(F.col("n").alias(count))
+    if name == EARLIEST_FATAL_KERNEL_DATE:
+        cols.append(F.col("at").alias("datetime"))
+    return rows.select(*cols)
 
 
 def read_counts(spark: SparkSession, store: ViewStore) -> DataFrame:

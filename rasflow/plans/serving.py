@@ -68,7 +68,7 @@ def _layers(spark: SparkSession, root: str) -> tuple[ViewStore, ViewStore]:
 def merge_error_counts(spark: SparkSession, root: str) -> DataFrame:
     hist, live = _layers(spark, root)
     return serving.merge_error_counts(
-        hist.read_view(spark, FATAL_ERROR_COUNTS),
+        batch.read_batch_view(spark, hist, FATAL_ERROR_COUNTS),
         serving.snapshot_error_sum(read_snapshots(spark, live, FATAL_ERROR_COUNTS)),
     )
 
@@ -76,7 +76,7 @@ def merge_error_counts(spark: SparkSession, root: str) -> DataFrame:
 def merge_least_busy_node(spark: SparkSession, root: str) -> DataFrame:
     hist, live = _layers(spark, root)
     return serving.merge_least_busy_node(
-        hist.read_view(spark, SMALLEST_APPBUSY_NODE),
+        batch.read_batch_view(spark, hist, SMALLEST_APPBUSY_NODE),
         serving.snapshot_least_busy_node(read_snapshots(spark, live, SMALLEST_APPBUSY_NODE)),
     )
 
@@ -84,7 +84,7 @@ def merge_least_busy_node(spark: SparkSession, root: str) -> DataFrame:
 def merge_top_dates(spark: SparkSession, root: str) -> DataFrame:
     hist, live = _layers(spark, root)
     return serving.merge_top_dates(
-        hist.read_view(spark, TOP5_DATES),
+        batch.read_batch_view(spark, hist, TOP5_DATES),
         serving.snapshot_top_dates(read_snapshots(spark, live, TOP5_DATES)),
     )
 
@@ -106,15 +106,15 @@ def realtime_stacked(spark: SparkSession, hist: ViewStore, live: ViewStore) -> D
     """The served realtime results, stacked: three merged, the rest from history."""
     history = batch.read_stacked_views(spark, hist).where(F.col("view").isin(*HISTORY_ONLY))
     errors = serving.merge_error_counts(
-        hist.read_view(spark, FATAL_ERROR_COUNTS),
+        batch.read_batch_view(spark, hist, FATAL_ERROR_COUNTS),
         serving.snapshot_error_sum(read_snapshots(spark, live, FATAL_ERROR_COUNTS)),
     )
     busy = serving.merge_least_busy_node(
-        hist.read_view(spark, SMALLEST_APPBUSY_NODE),
+        batch.read_batch_view(spark, hist, SMALLEST_APPBUSY_NODE),
         serving.snapshot_least_busy_node(read_snapshots(spark, live, SMALLEST_APPBUSY_NODE)),
     )
     dates_ranked = serving.merge_top_dates_ranked(
-        hist.read_view(spark, TOP5_DATES),
+        batch.read_batch_view(spark, hist, TOP5_DATES),
         serving.snapshot_top_dates(read_snapshots(spark, live, TOP5_DATES)),
     )
     return (

@@ -23,7 +23,7 @@ from rasflow.schema import (
     TOTAL_RESYNCH_COUNTS,
 )
 from rasflow.session import fresh_folder, use_utc
-from rasflow.sources.records import read_record_stream
+from rasflow.sources.records import read_log_stream
 from rasflow.sources.store import ViewStore
 from rasflow.sources.tables import table_path
 from rasflow.streaming.speed import (
@@ -57,7 +57,7 @@ SPEED_VIEW_FIELDS = {
 
 def record_stream(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return read_record_stream(spark, table_path(root, STREAM_RECORDS))
+    return read_log_stream(spark, table_path(root, STREAM_RECORDS))
 
 
 def speed_store(spark: SparkSession) -> tuple[ViewStore, str]:

@@ -24,7 +24,7 @@ def _bus_layout(df: DataFrame) -> DataFrame:
     return df.select(*RECORD_COLUMNS)
 
 
-def read_record_stream(
+def read_log_stream(
     spark: SparkSession,
     path: str | None = None,
     source: str = "parquet",

@@ -35,11 +35,17 @@ class ViewStore:
         """Replace the view ``name`` with ``df``."""
         self._writer(df).mode("overwrite").save(self.path(name))
 
-    def read_view(self, spark: SparkSession, name: str, schema: StructType | None = None) -> DataFrame:
+    def read_view(
+        self, spark: SparkSession, name: str, schema: StructType | None = None, limit: int | None = None
+    ) -> DataFrame:
+        """A stored view; with ``limit``, its first rows in stored ``position`` order."""
         reader = spark.read.format(self.format).options(**self.options)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.load(self.path(name))
+        df = reader.load(self.path(name))
+        if limit is not None:
+            df = df.orderBy("position").limit(limit)
+        return df
 
     def append_snapshot(self, df: DataFrame, epoch_id: int, name: str) -> None:
         """Add one micro-batch's result to the view's history.

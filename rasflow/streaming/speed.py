@@ -102,6 +102,40 @@ def start_speed_views(
     return started
 
 
+def run_speed_views(
+    records: DataFrame,
+    store: ViewStore,
+    checkpoint_root: str,
+    trigger: dict | None = None,
+    keep_history: bool = True,
+) -> None:
+    """The speed job: start the four running views and block until they end.
+
+    The first failure of any query is raised.
+    """
+    await_all(start_speed_views(records, store, checkpoint_root, trigger, keep_history))
+
+
+def stream_fatal_error_count(records: DataFrame, store: ViewStore, checkpoint_root: str, trigger=None):
+    """Running fatal error count, one snapshot per micro-batch."""
+    return start_speed_views(records, store, checkpoint_root, trigger, views=(FATAL_ERROR_COUNTS,))[0]
+
+
+def stream_resynch_by_month(records: DataFrame, store: ViewStore, checkpoint_root: str, trigger=None):
+    """Running re-synch counts per unpadded month, zero months included."""
+    return start_speed_views(records, store, checkpoint_root, trigger, views=(TOTAL_RESYNCH_COUNTS,))[0]
+
+
+def stream_top_dates(records: DataFrame, store: ViewStore, checkpoint_root: str, trigger=None):
+    """Running top five raw dates."""
+    return start_speed_views(records, store, checkpoint_root, trigger, views=(TOP5_DATES,))[0]
+
+
+def stream_least_busy_node(records: DataFrame, store: ViewStore, checkpoint_root: str, trigger=None):
+    """Running node with the fewest application busy events."""
+    return start_speed_views(records, store, checkpoint_root, trigger, views=(SMALLEST_APPBUSY_NODE,))[0]
+
+
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait for every query; the first failure is raised."""
     for query in queries:

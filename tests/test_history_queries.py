@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import oracle, rows_of, same_bag
-from rasflow.plans import history, history_sql
+from rasflow.plans import activity, activity_sql, history, history_sql
 
 CASES = [
     ("parse_log_lines", history.parse_log_lines, history_sql.PARSE_LOG_LINES, False),
@@ -23,6 +23,8 @@ CASES = [
     ("archive_views", history.archive_views, history_sql.ARCHIVE_VIEWS, False),
     ("full_history_views", history.full_history_views, history_sql.FULL_HISTORY_VIEWS, False),
     ("batch_counts", history.batch_counts, history_sql.BATCH_COUNTS, False),
+    ("alert_flag_frequency", activity.alert_flag_frequency, activity_sql.ALERT_FLAG_FREQUENCY, True),
+    ("node_bursts", activity.node_bursts, activity_sql.NODE_BURSTS, False),
 ]
 
 

@@ -20,7 +20,7 @@ from rasflow.operators import serving
 from rasflow.operators.snapshots import snapshot_history
 from rasflow.plans.speed import SPEED_VIEW_SCHEMAS, stack_speed_views
 from rasflow.schema import METRIC_SCHEMA, RECORD_SCHEMA, SPEED_VIEWS
-from rasflow.sources.records import read_record_stream
+from rasflow.sources.records import read_log_stream
 from rasflow.sources.store import ViewStore
 from rasflow.streaming.speed import (
     SPEED_ANALYSES,
@@ -90,7 +90,7 @@ def run_epochs(spark, landing, store, checkpoints, epochs, queries=None):
     for index in epochs:
         land(spark, landing, index)
         if queries is None:
-            source = read_record_stream(spark, landing)
+            source = read_log_stream(spark, landing)
             queries = start_speed_views(source, store, checkpoints, {"processingTime": "0 seconds"})
         for q in queries:
             q.processAllAvailable()
@@ -159,11 +159,11 @@ def test_stream_counts_equal_batch_counts_after_restart(spark, folders):
     landing, store, checkpoints = folders
     land(spark, landing, 0)
     land(spark, landing, 1)
-    q = start_stream_counts(read_record_stream(spark, landing), store, checkpoints, {"processingTime": "0 seconds"})
+    q = start_stream_counts(read_log_stream(spark, landing), store, checkpoints, {"processingTime": "0 seconds"})
     q.processAllAvailable()
     q.stop()
     land(spark, landing, 2)
-    q = start_stream_counts(read_record_stream(spark, landing), store, checkpoints, {"processingTime": "0 seconds"})
+    q = start_stream_counts(read_log_stream(spark, landing), store, checkpoints, {"processingTime": "0 seconds"})
     q.processAllAvailable()
     q.stop()
     live = serving.latest_counts(store.read_snapshots(spark, STREAM_COUNTS, METRIC_SCHEMA))
