@@ -78,7 +78,7 @@ def decode_payload(value: Column, encoding: str = "raw") -> Column:
     if encoding != "json":
         raise ValueError(f"unknown payload encoding {encoding!r}")
     decoded = F.try_variant_get(F.try_parse_json(text), "$", "string")
-    return F.when(text.rlike(JSON_STRING_SHAPE), decoded).otherwise(text)
+    return F.when(text.rlike(JSON_STRING_SHAPE), F.coalesce(decoded, text)).otherwise(text)
 
 
 def events_of(df: DataFrame) -> DataFrame:
