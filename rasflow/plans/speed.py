@@ -30,10 +30,11 @@ from rasflow.streaming.speed import (
     REPLAY_TRIGGER,
     STREAM_COUNTS,
     await_all,
-    drain,
+    DEPLOYED_TRIGGER,
     live_metric_rows,
     start_speed_views,
     start_stream_counts,
+    stop_after_first_trigger,
 )
 
 # Own columns of each speed view, its key and count, and its row order.
@@ -128,7 +129,7 @@ def speed_views_as_deployed(spark: SparkSession, root: str) -> DataFrame:
     Returns every stored snapshot with the epoch that wrote it.
     """
     store, checkpoints = speed_store(spark)
-    drain(start_speed_views(record_stream(spark, root), store, checkpoints, {"processingTime": "1 minute"}))
+    stop_after_first_trigger(start_speed_views(record_stream(spark, root), store, checkpoints, DEPLOYED_TRIGGER))
     return stack_speed_views({name: read_snapshots(spark, store, name) for name in SPEED_VIEWS}, with_epoch=True)
 
 

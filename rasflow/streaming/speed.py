@@ -14,6 +14,7 @@ per (metric, key) in ``update`` mode, appending only the changed counts.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
@@ -142,11 +143,20 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
         query.awaitTermination()
 
 
-def drain(queries: Iterable[StreamingQuery]) -> None:
-    """Process everything available to each query, then stop it."""
+def stop_after_first_trigger(queries: Iterable[StreamingQuery], poll_seconds: float = 0.2) -> None:
+    """Stop each query once its first micro-batch has completed.
+
+    Over landed records the first trigger takes every file present, so this
+    replays a processing-time job without waiting out its interval. A query
+    that failed raises its error.
+    """
     for query in queries:
-        query.processAllAvailable()
+        while query.isActive and (query.lastProgress is None or query.status["isTriggerActive"]):
+            time.sleep(poll_seconds)
+        error = query.exception()
         query.stop()
+        if error is not None:
+            raise error
 
 
 def live_metric_rows(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

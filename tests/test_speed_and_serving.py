@@ -36,3 +36,9 @@ CASES = [
 def test_job_matches_reference_sql(request, spark, scale, name, job, sql):
     root = request.getfixturevalue(scale)
     assert same_bag(rows_of(job(spark, root)), oracle(root, sql))
+
+
+def test_deployed_replay_stores_one_snapshot_per_trigger(spark, small_root):
+    rows = rows_of(speed.speed_views_as_deployed(spark, small_root))
+    assert {r[1] for r in rows} == {0}
+    assert same_bag([(r[0], r[2], r[3], r[4]) for r in rows], oracle(small_root, speed_sql.SPEED_VIEWS))
