@@ -17,7 +17,6 @@ third of all events costs one counter per partition.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_CAPACITY = 2000
-DEFAULT_FAN_IN = 64
 
 _SUMMARY_SCHEMA = "item string, c long"
 
@@ -38,18 +36,15 @@ def _cut(counts: pd.Series, capacity: int) -> pd.Series:
     return counts[counts > 0]
 
 
-def _summary_builder(capacity: int, weighted: bool):
-    """A ``mapInPandas`` function: items (or item/count pairs) in, one summary out."""
+def _summarize(capacity: int):
+    """A ``mapInPandas`` function: a partition's items in, its summary out."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = pd.Series(dtype="int64")
         for pdf in batches:
             if pdf.empty:
                 continue
-            if weighted:
-                counts = pdf.groupby("item", sort=False)["c"].sum()
-            else:
-                counts = pdf["item"].value_counts(sort=False)
+            counts = pdf["item"].value_counts(sort=False)
             acc = acc.add(counts, fill_value=0).astype("int64")
             if len(acc) > 4 * capacity:
                 acc = _cut(acc, capacity)
@@ -64,19 +59,15 @@ def _encode(key: str):
     return F.when(F.col(key).isNull(), F.lit("0")).otherwise(F.concat(F.lit("1"), F.col(key)))
 
 
-def frequent_items(
-    df: DataFrame, key: str, capacity: int = DEFAULT_CAPACITY, fan_in: int = DEFAULT_FAN_IN
-) -> DataFrame:
+def frequent_items(df: DataFrame, key: str, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
     """Estimated counts of the frequent values of ``key``: ``key, count``.
 
-    Each estimate undercounts by at most N/(capacity+1) over N rows.
+    Each estimate undercounts by at most N/(capacity+1) over N rows. Only
+    the summaries, at most ``capacity`` rows per input partition, are
+    shuffled.
     """
     encoded = df.select(_encode(key).alias("item"))
-    summaries = encoded.mapInPandas(_summary_builder(capacity, weighted=False), _SUMMARY_SCHEMA)
-    parts = summaries.rdd.getNumPartitions()
-    while parts > fan_in:
-        parts = math.ceil(parts / fan_in)
-        summaries = summaries.coalesce(parts).mapInPandas(_summary_builder(capacity, weighted=True), _SUMMARY_SCHEMA)
+    summaries = encoded.mapInPandas(_summarize(capacity), _SUMMARY_SCHEMA)
     totals = summaries.groupBy("item").agg(F.sum("c").alias("count"))
     return totals.select(
         F.when(F.col("item").startswith("1"), F.substring(F.col("item"), 2, 1 << 30)).alias(key),
@@ -84,12 +75,10 @@ def frequent_items(
     )
 
 
-def approx_top_k(
-    df: DataFrame, key: str, k: int, capacity: int = DEFAULT_CAPACITY, fan_in: int = DEFAULT_FAN_IN
-) -> DataFrame:
+def approx_top_k(df: DataFrame, key: str, k: int, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
     """The k keys with the highest estimated counts, ties by key (NULL first)."""
     return (
-        frequent_items(df, key, capacity, fan_in)
+        frequent_items(df, key, capacity)
         .orderBy(F.desc("count"), F.asc_nulls_first(key))
         .limit(k)
     )

@@ -245,7 +245,7 @@ def run_batch_views(spark: SparkSession, events: DataFrame, store: ViewStore) ->
     counts = store.read_view(spark, COUNTS_VIEW)
     (
         stack_views(views_from_counts(counts))
-        .coalesce(1)
+        .repartition("view")
         .write.format(store.format)
         .options(**store.options)
         .mode("overwrite")

@@ -14,6 +14,7 @@ from rasflow.functions.parsing import decode_payload, parse_log_lines
 from rasflow.operators import quality
 from rasflow.schema import EVENT_COLUMNS
 from rasflow.session import fresh_folder, use_utc
+from rasflow.sources.history import write_history
 from rasflow.sources.tables import read_table
 
 STREAM_RECORDS = "stream_records"
@@ -78,8 +79,6 @@ def fold_into_history(recs: DataFrame, history_path: str, offsets_path: str) ->
     grown history equal the exact merge of both layers. The speed layer
     then restarts with a new store and checkpoint from ``offsets_path``.
     """
-    from rasflow.plans.upkeep import write_history
-
     events = live_events(recs)
     write_history(events, history_path, mode="append")
     resume_offsets(recs).write.mode("overwrite").json(offsets_path)

@@ -89,7 +89,7 @@ def merge_top_dates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _report(record: DataFrame, spark: SparkSession, store: ViewStore, name: str) -> DataFrame:
+def _report(record: DataFrame, store: ViewStore, name: str) -> DataFrame:
     """Export the record beside the views it was built from, and return it."""
     export_record(record, store.path(f"reports/{name}"))
     return record
@@ -99,7 +99,7 @@ def batch_report(spark: SparkSession, root: str) -> DataFrame:
     """The batch report record, read from the stored batch views."""
     hist = history_store(spark, root)
     record = report_record(batch.read_stacked_views(spark, hist))
-    return _report(record, spark, hist, "batch_report")
+    return _report(record, hist, "batch_report")
 
 
 def realtime_stacked(spark: SparkSession, hist: ViewStore, live: ViewStore) -> DataFrame:
@@ -136,7 +136,7 @@ def realtime_report(spark: SparkSession, root: str) -> DataFrame:
     """The realtime record as served, overcounting included."""
     hist, live = _layers(spark, root)
     record = report_record(realtime_stacked(spark, hist, live), resynch_field="total_resynch_counts")
-    return _report(record, spark, hist, "realtime_report")
+    return _report(record, hist, "realtime_report")
 
 
 def merged_counts(spark: SparkSession, root: str) -> tuple[ViewStore, DataFrame]:
@@ -178,4 +178,4 @@ def realtime_report_exact(spark: SparkSession, root: str) -> DataFrame:
     """The corrected realtime record: layers added per key before ranking."""
     hist, counts = merged_counts(spark, root)
     record = report_record(exact_stacked(spark, hist, counts), resynch_field="total_resynch_counts")
-    return _report(record, spark, hist, "realtime_report_exact")
+    return _report(record, hist, "realtime_report_exact")

@@ -7,39 +7,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rasflow.functions.parsing import parse_log_lines
 from rasflow.functions.rendering import format_log_lines
 from rasflow.operators import quality
 from rasflow.plans.history import all_history_events, archive_events, log_events
-from rasflow.schema import EVENT_COLUMNS, EVENT_SCHEMA
+from rasflow.schema import EVENT_COLUMNS
 from rasflow.session import fresh_folder, use_utc
+from rasflow.sources.history import read_history, write_history
 from rasflow.sources.records import publish_log_lines as publish_lines
 from rasflow.sources.tables import read_table
 from rasflow.sources.text import append_log_text
 
-HISTORY_PARTITION = "event_month"
-HISTORY_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField(HISTORY_PARTITION, T.StringType())])
-
-
-def write_history(events: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write events as a typed table partitioned by month of event time.
-
-    ``overwrite`` replaces the table, so a rerun does not add rows twice;
-    ``append`` adds new events. Events without a time share one partition.
-    """
-    (
-        events.select(*EVENT_COLUMNS, F.date_format("datetime", "yyyy-MM").alias(HISTORY_PARTITION))
-        .write.mode(mode)
-        .partitionBy(HISTORY_PARTITION)
-        .parquet(path)
-    )
-
-
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*EVENT_COLUMNS)
-
 
 def archive_history(spark: SparkSession, root: str) -> DataFrame:
     """The archive plus every newly parsed log line, kept as one typed table."""

@@ -61,9 +61,9 @@ def test_tiny_summaries_undercount_within_bound(spark):
     exact = exact_counts(df, "key")
     n = len(rows)
     capacity = 30
-    est = {r[0]: r[1] for r in frequent_items(df, "key", capacity=capacity, fan_in=4).collect()}
+    est = {r[0]: r[1] for r in frequent_items(df, "key", capacity=capacity).collect()}
     for key, f in exact.items():
         c = est.get(key, 0)
         assert f - n / (capacity + 1) <= c <= f
-    top = rows_of(approx_top_k(df, "key", 3, capacity=capacity, fan_in=4))
+    top = rows_of(approx_top_k(df, "key", 3, capacity=capacity))
     assert [r[0] for r in top][:1] == ["hot"]
