@@ -8,9 +8,16 @@ one row per line), ``ras_events`` (the typed archive of older history) and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rasflow.functions.parsing import parse_log_lines as parse_lines
-from rasflow.functions.predicates import has_level
+from rasflow.functions.predicates import (
+    BUSY,
+    LUSTRE_MOUNT_FAILED,
+    MAJOR_INTERNAL_ERROR,
+    RESYNCH_STATE,
+    has_level,
+)
 from rasflow.operators import analyses
 from rasflow.operators.heavy_hitters import approx_top_k
 from rasflow.plans import batch
@@ -24,10 +31,19 @@ RAS_EVENTS = "ras_events"
 STREAM_RECORDS = "stream_records"
 
 
-def log_events(spark: SparkSession, root: str) -> DataFrame:
-    """Every history line parsed into events, repeats kept."""
+def log_events(spark: SparkSession, root: str, *must_contain: str) -> DataFrame:
+    """History lines parsed into events, repeats kept.
+
+    ``must_contain`` lists texts that every line a question can match is
+    known to contain (a phrase its message must hold, a level or component
+    it must equal); other lines are dropped on the raw text, before any
+    parsing. With no texts every line is parsed.
+    """
     use_utc(spark)
-    return parse_lines(read_table(spark, root, LOG_LINES))
+    lines = read_table(spark, root, LOG_LINES)
+    for text in must_contain:
+        lines = lines.where(F.col("value").contains(text))
+    return parse_lines(lines)
 
 
 def archive_events(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +62,7 @@ def parse_log_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fatal_error_count(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.fatal_error_count(log_events(spark, root))
+    return analyses.fatal_error_count(log_events(spark, root, MAJOR_INTERNAL_ERROR, "FATAL"))
 
 
 def resynch_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -58,11 +74,11 @@ def top_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def least_busy_node(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.least_busy_node(log_events(spark, root))
+    return analyses.least_busy_node(log_events(spark, root, BUSY, "APP"))
 
 
 def earliest_occurrence(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.earliest_occurrence(log_events(spark, root))
+    return analyses.earliest_occurrence(log_events(spark, root, LUSTRE_MOUNT_FAILED))
 
 
 def level_frequency(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +86,7 @@ def level_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_fatal_nodes(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.top_fatal_nodes(log_events(spark, root))
+    return analyses.top_fatal_nodes(log_events(spark, root, "FATAL"))
 
 
 def top_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -78,11 +94,11 @@ def top_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fatal_error_count_by_date(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.fatal_error_count_by_date(log_events(spark, root))
+    return analyses.fatal_error_count_by_date(log_events(spark, root, MAJOR_INTERNAL_ERROR, "FATAL"))
 
 
 def resynch_by_date_month(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.resynch_by_date_month(log_events(spark, root))
+    return analyses.resynch_by_date_month(log_events(spark, root, RESYNCH_STATE))
 
 
 def batch_store(spark: SparkSession) -> ViewStore:
@@ -117,7 +133,7 @@ def batch_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_fatal_nodes(spark: SparkSession, root: str) -> DataFrame:
     """Top twenty FATAL nodes from bounded summaries; counts short by at most N/2001."""
-    events = log_events(spark, root).where(has_level("FATAL"))
+    events = log_events(spark, root, "FATAL").where(has_level("FATAL"))
     return approx_top_k(events, "node", 20)
 
 

@@ -21,6 +21,11 @@ def test_line_parse_reads_only_the_text(spark, small_root):
     assert "ReadSchema: struct<value:string>" in plan
 
 
+def test_raw_text_filter_reaches_the_scan(spark, small_root):
+    plan = plan_of(history.fatal_error_count(spark, small_root))
+    assert "StringContains(value,major internal error)" in plan and "StringContains(value,FATAL)" in plan
+
+
 def test_no_row_at_a_time_python(spark, small_root):
     for df in (
         history.batch_views(spark, small_root),
