@@ -17,9 +17,6 @@ third of all events costs one counter per partition.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,27 +25,31 @@ DEFAULT_CAPACITY = 2000
 _SUMMARY_SCHEMA = "item string, c long"
 
 
-def _cut(counts: pd.Series, capacity: int) -> pd.Series:
-    if len(counts) <= capacity:
-        return counts
-    floor = counts.nlargest(capacity + 1).iloc[-1]
-    counts = counts - floor
-    return counts[counts > 0]
+def _summarize(capacity: int):
+    """A ``mapInPandas`` function: a partition's items in, its summary out.
 
+    The function refers to nothing else in this package, so Spark ships it
+    to Python workers by value and they need not import the library.
+    """
 
-def _summarize(capacity: int):
-    """A ``mapInPandas`` function: a partition's items in, its summary out."""
+    def run(batches):
+        import pandas as pd
+
+        def cut(counts):
+            if len(counts) <= capacity:
+                return counts
+            floor = counts.nlargest(capacity + 1).iloc[-1]
+            counts = counts - floor
+            return counts[counts > 0]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = pd.Series(dtype="int64")
         for pdf in batches:
             if pdf.empty:
                 continue
-            counts = pdf["item"].value_counts(sort=False)
-            acc = acc.add(counts, fill_value=0).astype("int64")
+            acc = acc.add(pdf["item"].value_counts(sort=False), fill_value=0).astype("int64")
             if len(acc) > 4 * capacity:
-                acc = _cut(acc, capacity)
-        acc = _cut(acc, capacity)
+                acc = cut(acc)
+        acc = cut(acc)
         yield pd.DataFrame({"item": acc.index.astype(object), "c": acc.values.astype("int64")})
 
     return run
