@@ -31,6 +31,7 @@ from rasflow.schema import (
     TOP5_DATES,
     TOTAL_RESYNCH_COUNTS,
 )
+from rasflow.sources.records import read_log_stream
 from rasflow.sources.store import ViewStore
 
 # The running analysis behind each speed view.
@@ -117,6 +118,28 @@ def run_speed_views(
     await_all(start_speed_views(records, store, checkpoint_root, trigger, keep_history))
 
 
+def restart_after_fold(
+    spark,
+    offsets_path: str,
+    store: ViewStore,
+    checkpoint_root: str,
+    trigger: dict | None = None,
+    **bus_options: str,
+) -> list[StreamingQuery]:
+    """Start the speed views afresh on the bus, where folded history ends.
+
+    ``offsets_path`` holds the per-topic starting offsets written when the
+    live events were folded into history; ``store`` and ``checkpoint_root``
+    must be new, so that no event is counted in both layers.
+    """
+    started = []
+    for row in spark.read.json(offsets_path).collect():
+        offsets = f'{{"{row["topic"]}": {row["offsets"]}}}'
+        records = read_log_stream(spark, source="kafka", subscribe=row["topic"], startingOffsets=offsets, **bus_options)
+        started += start_speed_views(records, store.layer(row["topic"]), f"{checkpoint_root}/{row['topic']}", trigger)
+    return started
+
+
 def stream_fatal_error_count(records: DataFrame, store: ViewStore, checkpoint_root: str, trigger=None):
     """Running fatal error count, one snapshot per micro-batch."""
     return start_speed_views(records, store, checkpoint_root, trigger, views=(FATAL_ERROR_COUNTS,))[0]
