@@ -2,9 +2,11 @@
 
 Replaying the live log with one micro-batch per minute of record time makes
 the speed job store, after each minute e, the four views over every record
-up to e. This module computes that whole history in one batch job: counts
-per (key, minute) are turned into running totals, each total is valid from
-its minute until the key next changes, and every minute's view is read off
+up to e. This module computes that whole history in one batch job. One scan
+and one grouped sum give the live counts per (metric, key, minute); running
+totals over minutes give the counts that changed in each minute, which is
+also what the ``update``-mode count job appends. Each total holds from its
+minute until the key next changes, and every minute's view is read off
 those intervals: all of them for the monthly totals, the top five dates and
 the least busy node through :func:`rasflow.operators.intervals.top_k_covering`,
 which never expands keys over minutes.
@@ -15,16 +17,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rasflow.functions.keys import year_month
-from rasflow.functions.predicates import (
-    RESYNCH_STATE,
-    is_app_busy,
-    is_fatal_internal_error,
-    matched,
-    message_contains,
-)
+from rasflow.operators.counts import live_metric_rows
 from rasflow.operators.intervals import top_k_covering
-from rasflow.schema import FATAL_ERROR_COUNTS, SMALLEST_APPBUSY_NODE, TOP5_DATES, TOTAL_RESYNCH_COUNTS
+from rasflow.schema import (
+    APP_BUSY_NUM,
+    DATE_COUNT,
+    ERRORS_COUNT,
+    FATAL_ERROR_COUNTS,
+    RESYNCH_COUNT,
+    SMALLEST_APPBUSY_NODE,
+    TOP5_DATES,
+    TOTAL_RESYNCH_COUNTS,
+)
 
 _UNTIL_NOW = Window.unboundedPreceding, Window.currentRow
 
@@ -36,17 +40,16 @@ def minute_epochs(records: DataFrame, time_col: str = "timestamp") -> Column:
     return minute - first
 
 
-def _running(deltas: DataFrame, key: str | None, value: str) -> DataFrame:
-    order = Window.orderBy("epoch_id") if key is None else Window.partitionBy(key).orderBy("epoch_id")
-    return deltas.withColumn(value, F.sum("delta").over(order.rowsBetween(*_UNTIL_NOW)).cast("bigint"))
+def _intervals(changes: DataFrame, key: str, value: str, end: Column) -> DataFrame:
+    """Each running total with the minutes ``[start, end)`` it holds for.
 
-
-def _intervals(deltas: DataFrame, key: str, value: str, end: Column) -> DataFrame:
-    """Running totals per key with the minutes ``[start, end)`` they hold for."""
-    w = Window.partitionBy(key).orderBy("epoch_id")
-    return _running(deltas, key, value).select(
-        key,
-        value,
+    ``changes`` has a key's total (``n``) at every minute its count changed;
+    a total holds until the key's next change, the last one until ``end``.
+    """
+    w = Window.partitionBy("key").orderBy("epoch_id")
+    return changes.select(
+        F.col("key").alias(key),
+        F.col("n").alias(value),
         F.col("epoch_id").alias("start"),
         F.coalesce(F.lead("epoch_id").over(w), end).alias("end"),
     )
@@ -59,49 +62,39 @@ def snapshot_history(events: DataFrame) -> dict[str, DataFrame]:
     result has the view's own columns plus ``epoch_id``; only minutes that
     hold records have snapshots.
     """
-    epochs = events.select("epoch_id").distinct()
-    end = events.select(F.max("epoch_id") + 1).scalar()
-
-    errors = _running(
-        events.groupBy("epoch_id").agg(F.count_if(matched(is_fatal_internal_error())).alias("delta")),
-        None,
-        "errors_count",
-    ).select("errors_count", "epoch_id")
-
-    months = _intervals(
-        events.groupBy(year_month().alias("year_month"), "epoch_id").agg(
-            F.count_if(message_contains(RESYNCH_STATE)).alias("delta")
-        ),
-        "year_month",
-        "total_resynch_counts",
-        end,
-    )
+    return snapshot_history_from_changes(changed_counts(live_metric_rows(events, keep=("epoch_id",))))
+
+
+def snapshot_history_from_changes(changes: DataFrame) -> dict[str, DataFrame]:
+    """The four speed views per minute, from the running counts that changed in it.
+
+    ``changes`` holds ``metric, key, n, epoch_id`` (see :func:`changed_counts`).
+    Every event feeds the fatal error count, so its rows mark the minutes
+    that hold records.
+    """
+
+    def metric(name: str) -> DataFrame:
+        return changes.where(F.col("metric") == name)
+
+    errors = metric(ERRORS_COUNT).select(F.col("n").alias("errors_count"), "epoch_id")
+    epochs = errors.select("epoch_id")
+    end = epochs.select(F.max("epoch_id") + 1).scalar()
+    points = epochs.withColumnRenamed("epoch_id", "point")
+
+    months = _intervals(metric(RESYNCH_COUNT), "year_month", "total_resynch_counts", end)
     resynch = months.select(
         "year_month", "total_resynch_counts", F.explode(F.sequence("start", F.col("end") - 1)).alias("epoch_id")
     ).join(epochs, "epoch_id")
 
-    dates = _intervals(
-        events.groupBy("date", "epoch_id").agg(F.count(F.lit(1)).alias("delta")), "date", "count", end
+    dates = _intervals(metric(DATE_COUNT), "date", "count", end)
+    top5 = top_k_covering(dates, points, 5, [F.desc("count"), F.asc_nulls_first("date")]).select(
+        "date", "count", F.col("point").alias("epoch_id")
     )
-    top5 = top_k_covering(
-        dates,
-        epochs.withColumnRenamed("epoch_id", "point"),
-        5,
-        [F.desc("count"), F.asc_nulls_first("date")],
-    ).select("date", "count", F.col("point").alias("epoch_id"))
-
-    busy = _intervals(
-        events.where(matched(is_app_busy())).groupBy("node", "epoch_id").agg(F.count(F.lit(1)).alias("delta")),
-        "node",
-        "app_busy_num",
-        end,
+
+    busy = _intervals(metric(APP_BUSY_NUM), "node", "app_busy_num", end)
+    least = top_k_covering(busy, points, 1, [F.asc("app_busy_num"), F.asc_nulls_first("node")]).select(
+        "node", "app_busy_num", F.col("point").alias("epoch_id")
     )
-    least = top_k_covering(
-        busy,
-        epochs.withColumnRenamed("epoch_id", "point"),
-        1,
-        [F.asc("app_busy_num"), F.asc_nulls_first("node")],
-    ).select("node", "app_busy_num", F.col("point").alias("epoch_id"))
 
     return {
         FATAL_ERROR_COUNTS: errors,

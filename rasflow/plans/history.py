@@ -19,6 +19,7 @@ from rasflow.functions.predicates import (
     has_level,
 )
 from rasflow.operators import analyses
+from rasflow.operators.counts import live_metric_counts
 from rasflow.operators.heavy_hitters import approx_top_k
 from rasflow.plans import batch
 from rasflow.schema import EVENT_COLUMNS
@@ -128,7 +129,7 @@ def batch_counts(spark: SparkSession, root: str) -> DataFrame:
     """Uncut counts of the four live metrics over history, stored beside the views."""
     store = batch_store(spark)
     batch.run_batch_views(spark, log_events(spark, root), store)
-    return batch.live_metric_counts(batch.read_counts(spark, store))
+    return live_metric_counts(batch.read_counts(spark, store))
 
 
 def approx_top_fatal_nodes(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rasflow.operators import serving
+from rasflow.operators.counts import live_metric_counts
 from rasflow.operators.reports import export_record, report_record, stacked
 from rasflow.plans import batch
 from rasflow.plans.history import batch_store, log_events
@@ -143,7 +144,7 @@ def merged_counts(spark: SparkSession, root: str) -> tuple[ViewStore, DataFrame]
     """History's uncut counts plus the current live counts, per metric and key."""
     hist = history_store(spark, root)
     live = changed_count_store(spark, root)
-    history_counts = batch.live_metric_counts(batch.read_counts(spark, hist))
+    history_counts = live_metric_counts(batch.read_counts(spark, hist))
     live_counts = serving.latest_counts(live.read_snapshots(spark, STREAM_COUNTS, METRIC_SCHEMA))
     return hist, serving.merge_counts(history_counts, live_counts)
 

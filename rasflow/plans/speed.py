@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rasflow.operators import serving
-from rasflow.operators.snapshots import changed_counts, minute_epochs, snapshot_history
+from rasflow.operators.counts import live_metric_rows
+from rasflow.operators.snapshots import changed_counts, minute_epochs, snapshot_history_from_changes
 from rasflow.plans.live import STREAM_RECORDS, live_events, records
 from rasflow.schema import (
     FATAL_ERROR_COUNTS,
@@ -31,7 +32,6 @@ from rasflow.streaming.speed import (
     STREAM_COUNTS,
     await_all,
     DEPLOYED_TRIGGER,
-    live_metric_rows,
     start_speed_views,
     start_stream_counts,
     stop_after_first_trigger,
@@ -167,10 +167,23 @@ def minute_events(spark: SparkSession, root: str) -> DataFrame:
     return live_events(recs.withColumn("epoch_id", minute_epochs(recs)), keep=("epoch_id",))
 
 
-def snapshot_store(spark: SparkSession, root: str) -> ViewStore:
-    """The speed store a per-minute replay fills, written epoch by epoch."""
+def changed_count_store(spark: SparkSession, root: str) -> ViewStore:
+    """A speed store holding the changed counts a per-minute replay of ``stream_counts`` appends."""
     store, _ = speed_store(spark)
-    for name, df in snapshot_history(minute_events(spark, root)).items():
+    rows = live_metric_rows(minute_events(spark, root), keep=("epoch_id",))
+    store.write_snapshots(changed_counts(rows), STREAM_COUNTS)
+    return store
+
+
+def snapshot_store(spark: SparkSession, root: str) -> ViewStore:
+    """The speed store a per-minute replay fills: changed counts and the four views.
+
+    The live records are scanned once, for the changed counts; the four
+    views are derived from that stored table.
+    """
+    store = changed_count_store(spark, root)
+    changes = store.read_snapshots(spark, STREAM_COUNTS, METRIC_SCHEMA)
+    for name, df in snapshot_history_from_changes(changes).items():
         store.write_snapshots(df, name)
     return store
 
@@ -181,14 +194,6 @@ def speed_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
     return stack_speed_views({name: read_snapshots(spark, store, name) for name in SPEED_VIEWS}, with_epoch=True)
 
 
-def changed_count_store(spark: SparkSession, root: str) -> ViewStore:
-    """The changed counts a per-minute replay of ``stream_counts`` appends."""
-    store, _ = speed_store(spark)
-    rows = live_metric_rows(minute_events(spark, root), keep=("epoch_id",))
-    store.write_snapshots(changed_counts(rows), STREAM_COUNTS)
-    return store
-
-
 def latest_counts(spark: SparkSession, root: str) -> DataFrame:
     """Current live count per metric and key, from the appended changed counts."""
     store = changed_count_store(spark, root)

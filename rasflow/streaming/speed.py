@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rasflow.functions.parsing import decode_payload, parse_log_lines
 from rasflow.operators import analyses
-from rasflow.plans.batch import metric_rows
+from rasflow.operators.counts import running_counts
 from rasflow.schema import (
     FATAL_ERROR_COUNTS,
     SMALLEST_APPBUSY_NODE,
@@ -182,16 +182,6 @@ def stop_after_first_trigger(queries: Iterable[StreamingQuery], poll_seconds: fl
             raise error
 
 
-def live_metric_rows(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The four live metrics of each event as ``metric, key, n`` rows."""
-    return metric_rows(events, with_history_metrics=False, keep=keep).select(*keep, "metric", "key", "n")
-
-
-def running_counts(events: DataFrame) -> DataFrame:
-    """Uncut counts per (metric, key) over an event frame or stream."""
-    return live_metric_rows(events).groupBy("metric", "key").agg(F.sum("n").cast("bigint").alias("n"))
-
-
 def start_stream_counts(
     records: DataFrame,
     store: ViewStore,

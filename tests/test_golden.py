@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of
 from rasflow.functions.parsing import parse_log_lines
-from rasflow.operators import analyses, serving
+from rasflow.operators import analyses, counts, serving
 from rasflow.operators.snapshots import snapshot_history
 from rasflow.plans import batch
 from rasflow.schema import METRIC_SCHEMA
@@ -65,7 +65,7 @@ def test_analyses_on_nine_lines(nine):
 
 
 def test_batch_views_from_counts_match_the_analyses(nine):
-    views = batch.views_from_counts(batch.history_counts(nine))
+    views = batch.views_from_counts(counts.history_counts(nine))
     stacked = rows_of(batch.stack_views(views).orderBy("view", "position"))
     assert ("fatal_error_counts_10_11", 1, None, 2, None) in stacked
     assert ("earliest_fatal_kernel_date", 1, None, None, dt.datetime(2005, 6, 3, 0, 0, 1)) in stacked
@@ -90,7 +90,7 @@ def test_empty_input(empty):
         analyses.resynch_by_date_month,
     ):
         assert rows_of(op(empty)) == []
-    views = rows_of(batch.stack_views(batch.views_from_counts(batch.history_counts(empty))))
+    views = rows_of(batch.stack_views(batch.views_from_counts(counts.history_counts(empty))))
     assert views == [("fatal_error_counts_10_11", 1, None, 0, None)]
 
 

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of, same_bag
 from rasflow.functions.keys import dashed_date
-from rasflow.operators import serving
+from rasflow.operators import counts, serving
 from rasflow.operators.reports import report_record
 from rasflow.plans import batch, history, live, serving as serving_jobs
-from rasflow.streaming.speed import running_counts
 
 
 def dashed(counts):
@@ -21,10 +20,10 @@ def test_merge_equals_counts_over_both_layers(spark, odd_root):
     hist = history.log_events(spark, odd_root)
     live_events = live.live_events(live.records(spark, odd_root))
     merged = serving.merge_counts(
-        batch.live_metric_counts(batch.history_counts(hist)),
-        serving.with_errors_row(running_counts(live_events)),
+        counts.live_metric_counts(counts.history_counts(hist)),
+        serving.with_errors_row(counts.running_counts(live_events)),
     )
-    together = dashed(batch.live_metric_counts(batch.history_counts(hist.unionByName(live_events))))
+    together = dashed(counts.live_metric_counts(counts.history_counts(hist.unionByName(live_events))))
     assert same_bag(rows_of(merged), rows_of(together))
 
 
@@ -38,8 +37,8 @@ def test_merge_does_not_depend_on_the_split(spark, odd_root):
         answers.append(
             rows_of(
                 serving.merge_counts(
-                    batch.live_metric_counts(batch.history_counts(hist_part)),
-                    serving.with_errors_row(running_counts(live_part)),
+                    counts.live_metric_counts(counts.history_counts(hist_part)),
+                    serving.with_errors_row(counts.running_counts(live_part)),
                 )
             )
         )
@@ -50,15 +49,15 @@ def test_exact_report_equals_batch_report_over_all_events(spark, small_root):
     hist_store = serving_jobs.history_store(spark, small_root)
     hist = history.log_events(spark, small_root)
     live_events = live.live_events(live.records(spark, small_root))
-    counts = serving.merge_counts(
-        batch.live_metric_counts(batch.read_counts(spark, hist_store)),
-        serving.with_errors_row(running_counts(live_events)),
+    merged = serving.merge_counts(
+        counts.live_metric_counts(batch.read_counts(spark, hist_store)),
+        serving.with_errors_row(counts.running_counts(live_events)),
     )
     exact = rows_of(
-        report_record(serving_jobs.exact_stacked(spark, hist_store, counts), resynch_field="total_resynch_counts")
+        report_record(serving_jobs.exact_stacked(spark, hist_store, merged), resynch_field="total_resynch_counts")
     )[0]
     all_events = hist.unionByName(live_events).withColumn("date", dashed_date("date"))
     everything = rows_of(
-        report_record(batch.stack_views(batch.views_from_counts(batch.history_counts(all_events))))
+        report_record(batch.stack_views(batch.views_from_counts(counts.history_counts(all_events))))
     )[0]
     assert exact[:4] == everything[:4]

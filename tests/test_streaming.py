@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of, same_bag
 from rasflow.operators import serving
+from rasflow.operators.counts import running_counts
 from rasflow.operators.snapshots import snapshot_history
 from rasflow.plans.speed import SPEED_VIEW_SCHEMAS, stack_speed_views
 from rasflow.schema import METRIC_SCHEMA, RECORD_SCHEMA, SPEED_VIEWS
@@ -26,7 +27,6 @@ from rasflow.streaming.speed import (
     SPEED_ANALYSES,
     STREAM_COUNTS,
     SnapshotWriter,
-    running_counts,
     start_speed_views,
     start_stream_counts,
     stream_events,
