@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in :mod:`rasflow.plans.activity`."""
+"""SQL statements (DuckDB dialect) of what the jobs in :mod:`rasflow.plans.activity` return."""
 
 from __future__ import annotations
 

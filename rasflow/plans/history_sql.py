@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the batch jobs in :mod:`rasflow.plans.history`.
+"""SQL statements (DuckDB dialect) of what the batch jobs in :mod:`rasflow.plans.history` return.
 
 Each constant states, independently of the Spark plan, what one job
 returns, over tables registered as views under their own names. The tests

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in :mod:`rasflow.plans.speed`.
+"""SQL statements (DuckDB dialect) of what the jobs in :mod:`rasflow.plans.speed` return.
 
 The snapshot history is stated by brute force: every minute is joined to
 all records up to it and the four views are computed per minute.

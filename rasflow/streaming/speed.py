@@ -42,7 +42,7 @@ SPEED_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     SMALLEST_APPBUSY_NODE: analyses.least_busy_node,
 }
 
-# The reference deployment: a new micro-batch every minute.
+# The deployed speed job: a new micro-batch every minute.
 DEPLOYED_TRIGGER = {"processingTime": "1 minute"}
 # Replays: everything available now, then stop.
 REPLAY_TRIGGER = {"availableNow": True}

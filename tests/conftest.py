@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, table folders and a DuckDB oracle."""
+"""Shared fixtures: one local Spark session, table folders and DuckDB runs of SQL statements."""
 
 from __future__ import annotations
 
@@ -54,8 +54,8 @@ def odd_root():
     return data_root("odd")
 
 
-def oracle(root: str, sql: str) -> list[tuple]:
-    """Run reference SQL in DuckDB over the tables in ``root``."""
+def duckdb_rows(root: str, sql: str) -> list[tuple]:
+    """Run a SQL statement in DuckDB over the tables in ``root``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:

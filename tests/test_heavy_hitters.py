@@ -16,7 +16,7 @@ def exact_counts(df, key):
     return {r[0]: r[1] for r in df.groupBy(key).count().collect()}
 
 
-def check_contract(got, exact, n, k, slack):
+def check_bound(got, exact, n, k, slack):
     """Counts within slack*N; keys well above the k-th count kept, keys well below left out."""
     counts = sorted(exact.values(), reverse=True)
     t = counts[k - 1] if len(counts) >= k else 0
@@ -47,7 +47,7 @@ def test_queries_keep_the_bound(request, spark, scale, job, key, k, fatal):
     if fatal:
         events = events.where(F.col("level") == "FATAL")
     exact = exact_counts(events, key)
-    check_contract(rows_of(job(spark, root)), exact, events.count(), k, 0.001)
+    check_bound(rows_of(job(spark, root)), exact, events.count(), k, 0.001)
 
 
 def test_tiny_summaries_undercount_within_bound(spark):

@@ -1,10 +1,10 @@
-"""Batch jobs over history agree with their reference SQL, on clean and dirty tables."""
+"""Batch jobs over history agree with their SQL statements, on clean and dirty tables."""
 
 from __future__ import annotations
 
 import pytest
 
-from conftest import oracle, rows_of, same_bag
+from conftest import duckdb_rows, rows_of, same_bag
 from rasflow.plans import activity, activity_sql, history, history_sql
 
 CASES = [
@@ -30,10 +30,10 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["small_root", "odd_root"])
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(request, spark, scale, name, job, sql, ordered):
+def test_job_matches_its_sql(request, spark, scale, name, job, sql, ordered):
     root = request.getfixturevalue(scale)
     got = rows_of(job(spark, root))
-    want = oracle(root, sql)
+    want = duckdb_rows(root, sql)
     if ordered:
         assert got == [tuple(r) for r in rows_of_list(want)]
     else:

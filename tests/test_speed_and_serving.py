@@ -1,10 +1,10 @@
-"""Speed-layer and serving jobs agree with their reference SQL."""
+"""Speed-layer and serving jobs agree with their SQL statements."""
 
 from __future__ import annotations
 
 import pytest
 
-from conftest import oracle, rows_of, same_bag
+from conftest import duckdb_rows, rows_of, same_bag
 from rasflow.plans import serving, serving_sql, speed, speed_sql
 
 CASES = [
@@ -33,12 +33,12 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["small_root", "odd_root"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(request, spark, scale, name, job, sql):
+def test_job_matches_its_sql(request, spark, scale, name, job, sql):
     root = request.getfixturevalue(scale)
-    assert same_bag(rows_of(job(spark, root)), oracle(root, sql))
+    assert same_bag(rows_of(job(spark, root)), duckdb_rows(root, sql))
 
 
 def test_deployed_replay_stores_one_snapshot_per_trigger(spark, small_root):
     rows = rows_of(speed.speed_views_as_deployed(spark, small_root))
     assert {r[1] for r in rows} == {0}
-    assert same_bag([(r[0], r[2], r[3], r[4]) for r in rows], oracle(small_root, speed_sql.SPEED_VIEWS))
+    assert same_bag([(r[0], r[2], r[3], r[4]) for r in rows], duckdb_rows(small_root, speed_sql.SPEED_VIEWS))

@@ -1,4 +1,4 @@
-"""Upkeep, quality and live-record jobs agree with their reference SQL."""
+"""Upkeep, quality and live-record jobs agree with their SQL statements."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from conftest import oracle, rows_of, same_bag
+from conftest import duckdb_rows, rows_of, same_bag
 from rasflow.plans import live, live_sql, upkeep, upkeep_sql
 
 CASES = [
@@ -26,9 +26,9 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["small_root", "odd_root"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(request, spark, scale, name, job, sql):
+def test_job_matches_its_sql(request, spark, scale, name, job, sql):
     root = request.getfixturevalue(scale)
-    assert same_bag(rows_of(job(spark, root)), oracle(root, sql))
+    assert same_bag(rows_of(job(spark, root)), duckdb_rows(root, sql))
 
 
 @pytest.mark.parametrize("scale", ["small_root", "odd_root"])
