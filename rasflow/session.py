@@ -8,6 +8,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Settings for a speed layer whose state is large: the running views keep one
+# row per month, date and node ever seen, and RocksDB holds that state off
+# the JVM heap and checkpoints only what changed. Pass them to
+# :func:`build_session`; small local runs are faster without them.
+LARGE_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(app_name: str = "rasflow", master: str | None = None, **conf: str) -> SparkSession:
