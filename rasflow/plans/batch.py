@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rasflow.functions.parsing import parse_log_lines
 from rasflow.operators.counts import (
     COUNTS_SCHEMA,
     EARLIEST_MATCH,
@@ -35,6 +36,7 @@ from rasflow.schema import (
     TOTAL_RESYNCH_COUNTS,
 )
 from rasflow.sources.store import ViewStore
+from rasflow.sources.text import read_log_text
 
 COUNTS_VIEW = "counts"
 
@@ -163,6 +165,11 @@ def run_batch_views(spark: SparkSession, events: DataFrame, store: ViewStore) ->
     return read_stacked_views(spark, store)
 
 
+def run_batch_views_from_log(spark: SparkSession, path: str, store: ViewStore) -> DataFrame:
+    """The batch job over a text log: read its lines, parse once, replace the views."""
+    return run_batch_views(spark, parse_log_lines(read_log_text(spark, path)), store)
+
+
 def read_stacked_views(spark: SparkSession, store: ViewStore) -> DataFrame:
     """All stored batch views in the stacked ``view, position, item, n, at`` layout."""
     stored = store.read_view(spark, VIEWS_TABLE, STORED_VIEWS_SCHEMA)

@@ -63,3 +63,31 @@ def test_report_exports_one_json_document_with_nulls(spark, small_root):
     doc = json.loads(docs[0])
     assert doc["earliest_fatal_kernel_date"] is None
     assert list(doc) == record.columns
+
+
+def test_text_log_round_trip_keeps_carriage_returns(spark, odd_root):
+    from rasflow.functions.rendering import format_log_lines
+    from rasflow.sources.text import append_log_text, read_log_text
+
+    lines = format_log_lines(history.archive_events(spark, odd_root))
+    path = tempfile.mkdtemp(prefix="rasflow-text-") + "/log"
+    append_log_text(lines, path)
+    back = read_log_text(spark, path)
+    assert same_bag(rows_of(back), rows_of(lines))
+    assert back.where(F.col("value").contains("\r")).count() > 0
+    append_log_text(lines, path)
+    assert read_log_text(spark, path).count() == 2 * lines.count()
+
+
+def test_batch_job_over_a_text_log(spark, odd_root):
+    from rasflow.functions.parsing import parse_log_lines
+    from rasflow.sources.text import append_log_text
+
+    lines = history.read_table(spark, odd_root, "log_lines")
+    path = tempfile.mkdtemp(prefix="rasflow-textlog-") + "/log"
+    append_log_text(lines, path)
+    from_text = batch.run_batch_views_from_log(spark, path, ViewStore(tempfile.mkdtemp(prefix="rasflow-a-")))
+    from_table = batch.run_batch_views(
+        spark, parse_log_lines(lines), ViewStore(tempfile.mkdtemp(prefix="rasflow-b-"))
+    )
+    assert same_bag(rows_of(from_text), rows_of(from_table))
