@@ -34,13 +34,23 @@ def read_log_stream(
 
     ``source='kafka'`` reads a bus topic; pass ``subscribe`` and
     ``kafka.bootstrap.servers`` (and ``startingOffsets`` to resume from a
-    known position). Any file format reads records landed under ``path``.
+    known position). ``source='text'`` follows a folder of growing text
+    logs, one record per line with no bus position. Any other file format
+    reads records landed under ``path``.
     """
     reader = spark.readStream.format(source).options(**options)
     if source == "kafka":
         return _bus_layout(reader.load())
     if path is None:
         raise ValueError("a file source needs a path")
+    if source == "text":
+        lines = reader.option("lineSep", "\n").load(exact_glob(path))
+        return lines.select(
+            *[
+                (F.col("value").cast("binary") if f.name == "value" else F.lit(None).cast(f.dataType)).alias(f.name)
+                for f in RECORD_SCHEMA.fields
+            ]
+        )
     return reader.schema(RECORD_SCHEMA).load(exact_glob(path))
 
 

@@ -178,3 +178,18 @@ def test_resume_offsets_point_past_the_last_record(spark):
     recs = records_frame(spark, BATCHES[0], 0, 10).unionByName(records_frame(spark, BATCHES[1], 3, 50))
     (topic, offsets), = rows_of(resume_offsets(recs))
     assert topic == "ras-live" and json.loads(offsets) == {"0": 14, "3": 55}
+
+
+def test_text_log_stream_feeds_the_speed_views(spark, folders):
+    landing, store, checkpoints = folders
+    lines = [line for line in BATCHES[0] + BATCHES[1] if line is not None]
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(landing)
+    source = read_log_stream(spark, landing, source="text")
+    queries = start_speed_views(source, store, checkpoints, {"availableNow": True})
+    for q in queries:
+        q.awaitTermination()
+    events = stream_events(records_frame(spark, lines, 0, 0))
+    for name in SPEED_VIEWS:
+        stored = [r[:1] + r[2:] for r in rows_of(snapshot_rows(spark, store, name))]
+        want = rows_of(stack_speed_views({name: SPEED_ANALYSES[name](events)}))
+        assert same_bag(stored, want), name
