@@ -69,8 +69,11 @@ def views_from_counts(counts: DataFrame) -> dict[str, DataFrame]:
     dates = _positioned(_metric(counts, DATE_COUNT).orderBy(*by_count).limit(5), *by_count)
     busy_order = (F.asc("n"), F.asc_nulls_first("key"))
     busy = _positioned(_metric(counts, APP_BUSY_NUM).orderBy(*busy_order).limit(1), *busy_order)
-    earliest = _metric(counts, EARLIEST_MATCH).select(
-        F.when(~F.col("at_missing"), F.col("at")).alias("datetime")
+    earliest = (
+        _metric(counts, EARLIEST_MATCH)
+        .agg(F.count(F.lit(1)).alias("rows"), F.max(F.when(~F.col("at_missing"), F.col("at"))).alias("datetime"))
+        .where(F.col("rows") > 0)
+        .select("datetime")
     )
     levels = _positioned(_metric(counts, LEVEL_COUNT), *by_count)
     fatal_nodes = _positioned(_metric(counts, FATAL_NODE_COUNT).orderBy(*by_count).limit(20), *by_count)
@@ -153,9 +156,12 @@ def run_batch_views(spark: SparkSession, events: DataFrame, store: ViewStore) ->
     """
     store.write_view(history_counts(events), COUNTS_VIEW)
     counts = store.read_view(spark, COUNTS_VIEW)
+    # Every view ends in an aggregate, a top-k or a window, so the counts
+    # are scanned in parallel stages and only the few view rows meet in the
+    # single writing task.
     (
         stack_views(views_from_counts(counts))
-        .repartition("view")
+        .coalesce(1)
         .write.format(store.format)
         .options(**store.options)
         .mode("overwrite")
