@@ -17,6 +17,11 @@ def write_history(events: DataFrame, path: str, mode: str = "overwrite") -> None
 
     ``overwrite`` replaces the table, so a rerun does not add rows twice;
     ``append`` adds new events. Events without a time share one partition.
+
+    There is no shuffle before the write: logs are written in time order,
+    so each input split spans few months and each task writes few files,
+    while a shuffle by month would move the whole history and put a busy
+    month in one task.
     """
     (
         events.select(*EVENT_COLUMNS, F.date_format("datetime", "yyyy-MM").alias(HISTORY_PARTITION))
