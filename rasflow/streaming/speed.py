@@ -25,7 +25,11 @@ from rasflow.functions.parsing import decode_payload, parse_log_lines
 from rasflow.operators import analyses
 from rasflow.operators.counts import running_counts
 from rasflow.schema import (
+    APP_BUSY_NUM,
+    DATE_COUNT,
+    ERRORS_COUNT,
     FATAL_ERROR_COUNTS,
+    RESYNCH_COUNT,
     SMALLEST_APPBUSY_NODE,
     SPEED_VIEWS,
     TOP5_DATES,
@@ -118,6 +122,72 @@ def run_speed_views(
     await_all(start_speed_views(records, store, checkpoint_root, trigger, keep_history))
 
 
+def live_views_from_counts(counts: DataFrame) -> dict[str, DataFrame]:
+    """The four speed views, ranked from uncut live counts (``metric, key, n``)."""
+
+    def metric(name: str) -> DataFrame:
+        return counts.where(F.col("metric") == name)
+
+    return {
+        FATAL_ERROR_COUNTS: metric(ERRORS_COUNT).agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("errors_count")
+        ),
+        TOTAL_RESYNCH_COUNTS: metric(RESYNCH_COUNT).select(
+            F.col("key").alias("year_month"), F.col("n").alias("total_resynch_counts")
+        ),
+        TOP5_DATES: metric(DATE_COUNT)
+        .orderBy(F.desc("n"), F.asc_nulls_first("key"))
+        .limit(5)
+        .select(F.col("key").alias("date"), F.col("n").alias("count")),
+        SMALLEST_APPBUSY_NODE: metric(APP_BUSY_NUM)
+        .orderBy(F.asc("n"), F.asc_nulls_first("key"))
+        .limit(1)
+        .select(F.col("key").alias("node"), F.col("n").alias("app_busy_num")),
+    }
+
+
+class SharedSnapshotWriter:
+    """``foreachBatch`` sink ranking all four views from one micro-batch's complete counts."""
+
+    def __init__(self, store: ViewStore, keep_history: bool = True):
+        self.writers = [SnapshotWriter(store, name, keep_history) for name in SPEED_VIEWS]
+
+    def __call__(self, counts: DataFrame, epoch_id: int) -> None:
+        counts = counts.persist()
+        try:
+            views = live_views_from_counts(counts)
+            for writer in self.writers:
+                writer(views[writer.name], epoch_id)
+        finally:
+            counts.unpersist()
+
+
+def start_shared_speed_views(
+    records: DataFrame,
+    store: ViewStore,
+    checkpoint_root: str,
+    trigger: dict | None = None,
+    keep_history: bool = True,
+    encoding: str = "raw",
+) -> StreamingQuery:
+    """The four speed views from one streaming query.
+
+    One stateful aggregation keeps the uncut live counts; each micro-batch
+    hands the complete counts to a sink that ranks the four views and stores
+    them as that epoch's snapshots. The bus is read and parsed once and
+    state is kept once, instead of four times; the stored snapshots equal
+    those of :func:`start_speed_views`.
+    """
+    return (
+        running_counts(stream_events(records, encoding))
+        .writeStream.outputMode("complete")
+        .foreachBatch(SharedSnapshotWriter(store, keep_history))
+        .option("checkpointLocation", f"{checkpoint_root}/shared_speed_views")
+        .trigger(**(trigger or DEPLOYED_TRIGGER))
+        .start()
+    )
+
+
 def restart_after_fold(
     spark,
     offsets_path: str,

@@ -193,3 +193,26 @@ def test_text_log_stream_feeds_the_speed_views(spark, folders):
         stored = [r[:1] + r[2:] for r in rows_of(snapshot_rows(spark, store, name))]
         want = rows_of(stack_speed_views({name: SPEED_ANALYSES[name](events)}))
         assert same_bag(stored, want), name
+
+
+def test_one_shared_query_stores_the_same_snapshots(spark, folders):
+    from rasflow.streaming.speed import start_shared_speed_views
+
+    landing, store, checkpoints = folders
+    shared = ViewStore(store.root + "_shared")
+    queries = None
+    for index in range(3):
+        land(spark, landing, index)
+        if queries is None:
+            queries = start_speed_views(read_log_stream(spark, landing), store, checkpoints, {"processingTime": "0 seconds"})
+            queries.append(
+                start_shared_speed_views(
+                    read_log_stream(spark, landing), shared, checkpoints + "_shared", {"processingTime": "0 seconds"}
+                )
+            )
+        for q in queries:
+            q.processAllAvailable()
+    for q in queries:
+        q.stop()
+    for name in SPEED_VIEWS:
+        assert same_bag(rows_of(snapshot_rows(spark, shared, name)), rows_of(snapshot_rows(spark, store, name))), name
