@@ -31,6 +31,7 @@ from rasflow.streaming.speed import (
     REPLAY_TRIGGER,
     STREAM_COUNTS,
     await_all,
+    start_shared_speed_views,
     DEPLOYED_TRIGGER,
     start_speed_views,
     start_stream_counts,
@@ -103,21 +104,28 @@ def final_snapshot(spark: SparkSession, store: ViewStore, name: str) -> DataFram
 
 
 def replay_speed_views(spark: SparkSession, root: str, views=SPEED_VIEWS, keep_history: bool = True) -> ViewStore:
-    """Run the speed job over the recorded records until they are all consumed."""
+    """Run one running query per view over the recorded records until they are all consumed."""
     store, checkpoints = speed_store(spark)
     await_all(start_speed_views(record_stream(spark, root), store, checkpoints, REPLAY_TRIGGER, keep_history, views))
     return store
 
 
+def replay_shared_speed_views(spark: SparkSession, root: str, keep_history: bool = True) -> ViewStore:
+    """Run the one-query speed job over the recorded records until they are all consumed."""
+    store, checkpoints = speed_store(spark)
+    await_all([start_shared_speed_views(record_stream(spark, root), store, checkpoints, REPLAY_TRIGGER, keep_history)])
+    return store
+
+
 def speed_views(spark: SparkSession, root: str) -> DataFrame:
     """The four running views over all records, as the last snapshot stores them."""
-    store = replay_speed_views(spark, root)
+    store = replay_shared_speed_views(spark, root)
     return stack_speed_views({name: final_snapshot(spark, store, name) for name in SPEED_VIEWS})
 
 
 def speed_views_overwrite(spark: SparkSession, root: str) -> DataFrame:
     """The same views with a store that keeps only the newest snapshot."""
-    store = replay_speed_views(spark, root, keep_history=False)
+    store = replay_shared_speed_views(spark, root, keep_history=False)
     return stack_speed_views({name: read_snapshots(spark, store, name).drop("epoch_id") for name in SPEED_VIEWS})
 
 
