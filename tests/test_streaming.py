@@ -216,3 +216,19 @@ def test_one_shared_query_stores_the_same_snapshots(spark, folders):
         q.stop()
     for name in SPEED_VIEWS:
         assert same_bag(rows_of(snapshot_rows(spark, shared, name)), rows_of(snapshot_rows(spark, store, name))), name
+
+
+def test_views_without_matches_read_back_empty(spark, folders):
+    from rasflow.plans.speed import final_snapshot, read_snapshots
+    from rasflow.streaming.speed import start_shared_speed_views
+
+    landing, store, checkpoints = folders
+    records_frame(spark, [BATCHES[0][0]], 0, 0).coalesce(1).write.parquet(landing)
+    for start in (start_shared_speed_views, lambda *a: start_speed_views(*a)):
+        target = ViewStore(tempfile.mkdtemp(prefix="rasflow-empty-"))
+        started = start(read_log_stream(spark, landing), target, tempfile.mkdtemp(prefix="rasflow-ck-"), {"availableNow": True})
+        for q in started if isinstance(started, list) else [started]:
+            q.awaitTermination()
+        assert rows_of(final_snapshot(spark, target, "smallest_appbusy_node")) == []
+        assert rows_of(read_snapshots(spark, target, "smallest_appbusy_node")) == []
+        assert rows_of(final_snapshot(spark, target, "fatal_error_counts_10_11")) == [(1,)]
