@@ -191,3 +191,13 @@ def test_merged_top_dates_keep_both_spellings(spark):
     assert rows_of(serving.merge_top_dates(hist, live)) == [("2005.10.02", 7), ("2005.10.01", 6), ("2005-10-01", 5)]
     tied_hist = frame(spark, [("2004.01.01", 5)], "date string, count long")
     assert rows_of(serving.merge_top_dates(tied_hist, live, k=1)) == [("2005-10-01", 5)]
+
+
+def test_snapshot_history_of_no_events(spark, empty):
+    history = snapshot_history(empty.withColumn("epoch_id", F.lit(0).cast("long")))
+    assert {name: rows_of(df) for name, df in history.items()} == {
+        "fatal_error_counts_10_11": [],
+        "total_resynch_counts": [],
+        "top5_dates": [],
+        "smallest_appbusy_node": [],
+    }
