@@ -6,10 +6,9 @@ from every counter and counters at zero or below are dropped. Every such
 cut removes the same amount from at least capacity+1 counters, so over a
 partition of n events a key's kept count falls short of its true count by
 at most n/(capacity+1), and a key that was dropped has a true count of at
-most that much. Summaries are mergeable: adding two and cutting again keeps
-the bound, so partitions are merged in a tree (a narrow coalesce, no
-shuffle) and finally summed per key. Over N events, every estimate c obeys
-f - N/(capacity+1) <= c <= f.
+most that much. The summaries are summed per key over all partitions, and
+the shortfalls add up to at most N/(capacity+1) over N events, so every
+estimate c obeys f - N/(capacity+1) <= c <= f.
 
 Only summaries move between tasks, never the events, so a key that holds a
 third of all events costs one counter per partition.
