@@ -8,6 +8,10 @@ restart resumes the totals, and a retried epoch overwrites its own snapshot.
 There is no watermark: these are all-time totals, late events always count,
 and state holds one row per month, date or node seen.
 
+The same four views also come from one query (``start_shared_speed_views``):
+it keeps the uncut live counts as its only state and ranks all four views
+from them in each micro-batch, so the bus is read and parsed once.
+
 ``stream_counts`` is the exact alternative: one query keeping uncut counts
 per (metric, key) in ``update`` mode, appending only the changed counts.
 """
