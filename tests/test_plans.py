@@ -39,3 +39,19 @@ def test_no_row_at_a_time_python(spark, small_root):
 def test_top_k_is_not_a_full_sort(spark, small_root):
     plan = plan_of(history.top_messages(spark, small_root))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_batch_counts_shuffle_once_after_map_side_sums(spark, small_root):
+    from rasflow.operators.counts import history_counts
+
+    plan = plan_of(history_counts(history.log_events(spark, small_root)))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "partial_sum" in plan
+
+
+def test_interval_top_k_limits_before_shuffling(spark, small_root):
+    from rasflow.operators.snapshots import snapshot_history
+
+    top5 = snapshot_history(speed.minute_events(spark, small_root))["top5_dates"]
+    plan = top5._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("WindowGroupLimit") >= 4
