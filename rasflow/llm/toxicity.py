@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rasflow.llm.bloom import with_possible
 from rasflow.llm.tables import held_out, labelled_sample, one_label
 from rasflow.sources.tables import read_table
 
@@ -40,6 +41,8 @@ REMEMBERED = 200_000
 START, END = "^", "$"
 WORDS = re.compile(r"[^\W\d_]+")
 TOP = 3
+#: Weights of the three most telling words, the mean and the constant that suit most corpora.
+USUAL = (4.0, 4.0, 2.0, 0.0, -8.0)
 
 
 def calibrated(doc_id: Column) -> Column:
@@ -50,13 +53,15 @@ def calibrated(doc_id: Column) -> Column:
 def gram_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``gram, ordinary, toxic``: occurrences in all labelled documents of either class.
 
-    Words are counted first, so a text is taken apart once and common words
-    move as one row for each task.
+    Texts without a label are mostly left where they are, by a Bloom filter of
+    the labelled ids. Words are counted first, so a text is taken apart once and
+    common words move as one row for each task.
     """
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]+"), F.lit(0)))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     count = [F.sum((F.col("label") == x).cast("long")).alias(n) for x, n in enumerate(("ordinary", "toxic"))]
-    counted = texts.join(labels, "doc_id").select("label", words.alias("word")).groupBy("word").agg(*count)
+    labelled = with_possible(texts, "doc_id", labels).filter("possible").drop("possible").join(labels, "doc_id")
+    counted = labelled.select("label", words.alias("word")).groupBy("word").agg(*count)
     padded = F.concat(F.lit(START), F.col("word"), F.lit(END)).alias("padded")
     placed = counted.select(padded, "ordinary", "toxic").withColumn("end", F.explode(F.sequence(F.lit(2), F.length("padded"))))
     start = F.greatest(F.col("end") - CONTEXT, F.lit(1))
@@ -131,15 +136,12 @@ def fit_grams(counts: Iterable[tuple[str, int, int]]) -> ToxicityModel:
 
 
 def calibrate(rows: np.ndarray, labels: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """Weights of a logistic regression with a small ridge, by Newton's method; none without both classes."""
-    weights = np.zeros(rows.shape[1])
-    if len(set(labels.tolist())) < 2:
-        weights[-1] = 5.0 if len(labels) and labels[0] else -5.0
-        return weights
-    for _ in range(rounds):
+    """Weights of a logistic regression, by Newton's method. They are drawn to ``USUAL``, which decides if there are few rows."""
+    weights = np.array(USUAL)
+    for _ in range(rounds if len(rows) else 0):
         p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (p - labels) + 0.1 * weights
-        bend = (rows * (p * (1 - p))[:, None]).T @ rows + 0.1 * np.eye(len(weights))
+        slope = rows.T @ (p - labels) + weights - USUAL
+        bend = (rows * (p * (1 - p))[:, None]).T @ rows + np.eye(len(weights))
         weights -= np.linalg.solve(bend, slope)
     return weights
 

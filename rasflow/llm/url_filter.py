@@ -1,9 +1,8 @@
 """Block pages by rules on host and path and by a list of URLs.
 
-The list becomes a blocked Bloom filter: every canonical URL sets a few bits in
-one 64-bit block. The filter has a fixed greatest size and is sent to all tasks, so most
-pages are cleared where they are read. Only possible hits are joined with
-the list itself, which removes the filter's false positives.
+The canonical URLs of the list become a blocked Bloom filter that is sent to
+all tasks, so most pages are cleared where they are read. Only possible hits
+are joined with the list itself, which removes the filter's false positives.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rasflow.llm.bloom import with_possible
 from rasflow.llm.tables import stored
 
 #: Host and path of each rule, and its verdict.
@@ -21,10 +21,6 @@ RULES = {
     "com/fr/": "allow",
     "com/de/": "block",
 }
-#: Bits that a URL sets in its block, URLs for each block, and the most blocks (16 bytes each when sent).
-BITS = 4
-URLS_PER_BLOCK = 4
-MOST_BLOCKS = 1 << 20
 TRACKING = r"(^|&)(utm_[^=&]*|gclid|fbclid|ref)(=[^&]*)?(?=&|$)"
 
 
@@ -61,25 +57,6 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def _place(url: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(url), F.lit(blocks)).cast("int")
-
-
-def _bits(url: Column) -> Column:
-    """The bits of a URL within its block."""
-    mask = F.lit(0).cast("long")
-    for i in range(BITS):
-        bit = F.pmod(F.xxhash64(url, F.lit(i)), F.lit(64)).cast("int")
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-    return mask
-
-
-def bloom_filter(urls: DataFrame, blocks: int) -> DataFrame:
-    """``block, bits`` of all values of the column ``canonical``."""
-    own = urls.select(_place(F.col("canonical"), blocks).alias("block"), _bits(F.col("canonical")).alias("mask"))
-    return own.groupBy("block").agg(F.bit_or("mask").alias("bits"))
-
-
 def judge_urls(pages: DataFrame, listed: DataFrame, rules: dict[str, str] | None = None) -> DataFrame:
     """Whether to allow or block every row of ``pages``.
 
@@ -91,18 +68,13 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: dict[str, str] | None
     rules = RULES if rules is None else rules
     canonical = listed.select(canonical_url(F.col("url")).alias("canonical"))
     entries = stored(canonical.filter("canonical != ''").distinct(), "listed-urls")
-    blocks = min(MOST_BLOCKS, max(64, -(-entries.count() // URLS_PER_BLOCK)))
     judged = pages.select(
         "page_id",
         url_host(F.col("url")).alias("host"),
         url_path(F.col("url")).alias("path"),
         F.coalesce(canonical_url(F.col("url")), F.lit("")).alias("canonical"),
     )
-    probed = (
-        judged.withColumns({"block": _place(F.col("canonical"), blocks), "mask": _bits(F.col("canonical"))})
-        .join(F.broadcast(bloom_filter(entries, blocks)), "block", "left")
-        .withColumn("possible", F.coalesce(F.expr("bits & mask = mask"), F.lit(False)))
-    )
+    probed = with_possible(judged, "canonical", entries)
     columns = ["page_id", "host", "path", "canonical"]
     hits = probed.filter("possible").select(*columns).join(entries.withColumn("listed", F.lit(True)), "canonical", "left")
     clear = probed.filter("NOT possible").select(*columns, F.lit(False).alias("listed"))
