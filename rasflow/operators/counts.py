@@ -81,8 +81,7 @@ def metric_rows(events: DataFrame, with_history_metrics: bool = True, keep: tupl
                 _row(EARLIEST_MATCH, F.lit(None), one, F.col("datetime")),
             ),
         ]
-    present = F.filter(F.array(*rows), lambda r: r.isNotNull())
-    return events.select(*keep, F.inline(present))
+    return events.select(*keep, F.inline(F.array(*rows))).where(F.col("metric").isNotNull())
 
 
 def sum_metric_rows(rows: DataFrame) -> DataFrame:

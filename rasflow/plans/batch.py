@@ -154,8 +154,9 @@ def run_batch_views(spark: SparkSession, events: DataFrame, store: ViewStore) ->
     so each view is its own folder (``views/view=<name>``) and a rerun
     replaces every one of them. Returns the stored views, stacked.
     """
-    store.write_view(history_counts(events), COUNTS_VIEW)
-    counts = store.read_view(spark, COUNTS_VIEW)
+    # One folder for each metric, so that a view reads only its own counts.
+    store.write_view(history_counts(events), COUNTS_VIEW, partition_by=("metric",))
+    counts = read_counts(spark, store)
     # Every view ends in an aggregate, a top-k or a window, so the counts
     # are scanned in parallel stages and only the few view rows meet in the
     # single writing task.

@@ -31,9 +31,9 @@ class ViewStore:
     def _writer(self, df: DataFrame):
         return df.write.format(self.format).options(**self.options)
 
-    def write_view(self, df: DataFrame, name: str) -> None:
+    def write_view(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> None:
         """Replace the view ``name`` with ``df``."""
-        self._writer(df).mode("overwrite").save(self.path(name))
+        self._writer(df).mode("overwrite").partitionBy(*partition_by).save(self.path(name))
 
     def read_view(
         self, spark: SparkSession, name: str, schema: StructType | None = None, limit: int | None = None
