@@ -65,24 +65,10 @@ def date_datetime_mismatch(events: DataFrame) -> DataFrame:
     )
 
 
-def repeated_hash_rows(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose value shares its 64-bit hash with another row.
-
-    Only hashes are shuffled to find them, so the full texts of lines that
-    occur once never cross the network. Equal values always share a hash,
-    so no repeated value is missed; a collision only lets a few unique
-    values through, which the exact grouping that follows removes.
-    """
-    hashed = df.withColumn("_h", F.xxhash64(F.col(column)))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= 2).select("_h")
-    return hashed.join(repeated, "_h", "left_semi").drop("_h")
-
-
 def duplicate_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     """Exact line texts that occur more than once, with their number of copies."""
     return (
-        repeated_hash_rows(lines, column)
-        .groupBy(column)
+        lines.groupBy(column)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
@@ -97,7 +83,7 @@ def duplicate_records(records: DataFrame) -> DataFrame:
     """
     first = F.min(F.struct("timestamp", "partition", "offset"))
     return (
-        repeated_hash_rows(records.where(F.col("value").isNotNull()), "value")
+        records.where(F.col("value").isNotNull())
         .groupBy("value")
         .agg(F.count(F.lit(1)).alias("copies"), first.alias("first"))
         .where(F.col("copies") >= 2)
@@ -116,8 +102,9 @@ def lateness_profile(events: DataFrame) -> DataFrame:
     Negative hours are events stamped ahead of their send time; the hour
     is rounded down, so -1 covers the hour before the send time.
     """
-    lateness = F.try_subtract(F.col("timestamp"), F.unix_seconds("datetime"))
-    hours = (lateness - F.pmod(lateness, F.lit(3600))).cast("bigint") / F.lit(3600)
+    # Epochs may lie anywhere in 64 bits; decimals hold their difference exactly.
+    lateness = F.col("timestamp").cast("decimal(20,0)") - F.unix_seconds("datetime").cast("decimal(20,0)")
+    hours = F.floor(lateness / F.lit(3600).cast("decimal(4,0)"))
     return (
         events.where(F.col("timestamp").isNotNull() & F.col("datetime").isNotNull())
         .select(hours.cast("bigint").alias("lateness_hours"))
