@@ -234,10 +234,16 @@ def stream_least_busy_node(records: DataFrame, store: ViewStore, checkpoint_root
     return start_speed_views(records, store, checkpoint_root, trigger, views=(SMALLEST_APPBUSY_NODE,))[0]
 
 
-def await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Wait for every query; the first failure is raised."""
-    for query in queries:
-        query.awaitTermination()
+def await_all(queries: Iterable[StreamingQuery], poll_seconds: float = 0.2) -> None:
+    """Wait until every query has ended. As soon as one fails, the others are stopped and its error is raised."""
+    queries = list(queries)
+    while any(query.isActive for query in queries) or any(query.exception() for query in queries):
+        for query in queries:
+            if not query.isActive and (error := query.exception()):
+                for other in queries:
+                    other.stop()
+                raise error
+        time.sleep(poll_seconds)
 
 
 def stop_after_first_trigger(queries: Iterable[StreamingQuery], poll_seconds: float = 0.2) -> None:
