@@ -19,10 +19,10 @@ from rasflow.functions.predicates import (
     has_level,
 )
 from rasflow.operators import analyses
-from rasflow.operators.counts import live_metric_counts
+from rasflow.operators.counts import live_metric_counts, running_counts
 from rasflow.operators.heavy_hitters import approx_top_k
 from rasflow.plans import batch
-from rasflow.schema import EVENT_COLUMNS
+from rasflow.schema import EVENT_COLUMNS, METRIC_SCHEMA
 from rasflow.session import fresh_folder, use_utc
 from rasflow.sources.store import ViewStore
 from rasflow.sources.tables import read_table
@@ -30,6 +30,7 @@ from rasflow.sources.tables import read_table
 LOG_LINES = "log_lines"
 RAS_EVENTS = "ras_events"
 STREAM_RECORDS = "stream_records"
+LIVE_COUNTS = "live_counts"
 
 
 def log_events(spark: SparkSession, root: str, *must_contain: str) -> DataFrame:
@@ -126,10 +127,10 @@ def full_history_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Uncut counts of the four live metrics over history, stored beside the views."""
+    """Uncut counts of the four live metrics over history, as stored."""
     store = batch_store(spark)
-    batch.run_batch_views(spark, log_events(spark, root), store)
-    return live_metric_counts(batch.read_counts(spark, store))
+    store.write_view(running_counts(log_events(spark, root)), LIVE_COUNTS)
+    return live_metric_counts(store.read_view(spark, LIVE_COUNTS, METRIC_SCHEMA))
 
 
 def approx_top_fatal_nodes(spark: SparkSession, root: str) -> DataFrame:

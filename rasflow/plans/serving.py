@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from rasflow.operators import serving
 from rasflow.operators.counts import live_metric_counts
 from rasflow.operators.reports import export_record, report_record, stacked
-from rasflow.plans import batch
+from rasflow.plans import batch, history
 from rasflow.plans.history import batch_store, log_events
-from rasflow.plans.speed import changed_count_store, read_snapshots, snapshot_store
+from rasflow.plans.speed import changed_count_store, latest_counts, read_snapshots, snapshot_store
 from rasflow.schema import (
     APP_BUSY_NUM,
     DATE_COUNT,
@@ -43,51 +43,63 @@ def history_store(spark: SparkSession, root: str) -> ViewStore:
     return store
 
 
-def snapshot_error_sum(spark: SparkSession, root: str) -> DataFrame:
-    """The served live error figure: the sum over all stored snapshots."""
-    return serving.snapshot_error_sum(read_snapshots(spark, snapshot_store(spark, root), FATAL_ERROR_COUNTS))
+def _snapshots(spark: SparkSession, root: str, name: str, live: ViewStore | None) -> DataFrame:
+    """The stored snapshots of one speed view; without a store, those of a replay that keeps only this view."""
+    return read_snapshots(spark, live or snapshot_store(spark, root, views=(name,)), name)
 
 
-def snapshot_resynch_avg(spark: SparkSession, root: str) -> DataFrame:
-    return serving.snapshot_resynch_avg(read_snapshots(spark, snapshot_store(spark, root), TOTAL_RESYNCH_COUNTS))
+def _history_view(spark: SparkSession, root: str, name: str, hist: ViewStore | None) -> DataFrame:
+    """One batch view from a store; without one, answered from the log by its own question."""
+    return batch.read_batch_view(spark, hist, name) if hist else HISTORY_QUESTIONS[name](spark, root)
 
 
-def snapshot_top_dates(spark: SparkSession, root: str) -> DataFrame:
-    return serving.snapshot_top_dates(read_snapshots(spark, snapshot_store(spark, root), TOP5_DATES))
+HISTORY_QUESTIONS = {
+    FATAL_ERROR_COUNTS: history.fatal_error_count,
+    SMALLEST_APPBUSY_NODE: history.least_busy_node,
+    TOP5_DATES: history.top_dates,
+}
 
 
-def snapshot_least_busy_node(spark: SparkSession, root: str) -> DataFrame:
-    return serving.snapshot_least_busy_node(
-        read_snapshots(spark, snapshot_store(spark, root), SMALLEST_APPBUSY_NODE)
-    )
+def snapshot_error_sum(spark: SparkSession, root: str, live: ViewStore | None = None) -> DataFrame:
+    """The served live error figure: the sum over all stored snapshots."""
+    return serving.snapshot_error_sum(_snapshots(spark, root, FATAL_ERROR_COUNTS, live))
+
 
+def snapshot_resynch_avg(spark: SparkSession, root: str, live: ViewStore | None = None) -> DataFrame:
+    return serving.snapshot_resynch_avg(_snapshots(spark, root, TOTAL_RESYNCH_COUNTS, live))
 
-def _layers(spark: SparkSession, root: str) -> tuple[ViewStore, ViewStore]:
-    return history_store(spark, root), snapshot_store(spark, root)
 
+def snapshot_top_dates(spark: SparkSession, root: str, live: ViewStore | None = None) -> DataFrame:
+    return serving.snapshot_top_dates(_snapshots(spark, root, TOP5_DATES, live))
 
-def merge_error_counts(spark: SparkSession, root: str) -> DataFrame:
-    hist, live = _layers(spark, root)
+
+def snapshot_least_busy_node(spark: SparkSession, root: str, live: ViewStore | None = None) -> DataFrame:
+    return serving.snapshot_least_busy_node(_snapshots(spark, root, SMALLEST_APPBUSY_NODE, live))
+
+
+def merge_error_counts(
+    spark: SparkSession, root: str, hist: ViewStore | None = None, live: ViewStore | None = None
+) -> DataFrame:
+    """History's fatal errors plus the live figure, from the given stores or from the tables."""
     return serving.merge_error_counts(
-        batch.read_batch_view(spark, hist, FATAL_ERROR_COUNTS),
-        serving.snapshot_error_sum(read_snapshots(spark, live, FATAL_ERROR_COUNTS)),
+        _history_view(spark, root, FATAL_ERROR_COUNTS, hist), snapshot_error_sum(spark, root, live)
     )
 
 
-def merge_least_busy_node(spark: SparkSession, root: str) -> DataFrame:
-    hist, live = _layers(spark, root)
+def merge_least_busy_node(
+    spark: SparkSession, root: str, hist: ViewStore | None = None, live: ViewStore | None = None
+) -> DataFrame:
+    """The least busy node of both layers, from the given stores or from the tables."""
     return serving.merge_least_busy_node(
-        batch.read_batch_view(spark, hist, SMALLEST_APPBUSY_NODE),
-        serving.snapshot_least_busy_node(read_snapshots(spark, live, SMALLEST_APPBUSY_NODE)),
+        _history_view(spark, root, SMALLEST_APPBUSY_NODE, hist), snapshot_least_busy_node(spark, root, live)
     )
 
 
-def merge_top_dates(spark: SparkSession, root: str) -> DataFrame:
-    hist, live = _layers(spark, root)
-    return serving.merge_top_dates(
-        batch.read_batch_view(spark, hist, TOP5_DATES),
-        serving.snapshot_top_dates(read_snapshots(spark, live, TOP5_DATES)),
-    )
+def merge_top_dates(
+    spark: SparkSession, root: str, hist: ViewStore | None = None, live: ViewStore | None = None
+) -> DataFrame:
+    """The top dates of both layers, from the given stores or from the tables."""
+    return serving.merge_top_dates(_history_view(spark, root, TOP5_DATES, hist), snapshot_top_dates(spark, root, live))
 
 
 def _report(record: DataFrame, store: ViewStore, name: str) -> DataFrame:
@@ -96,16 +108,19 @@ def _report(record: DataFrame, store: ViewStore, name: str) -> DataFrame:
     return record
 
 
-def batch_report(spark: SparkSession, root: str) -> DataFrame:
-    """The batch report record, read from the stored batch views."""
-    hist = history_store(spark, root)
+def batch_report(spark: SparkSession, root: str, hist: ViewStore | None = None) -> DataFrame:
+    """The batch report record, read from the stored batch views.
+
+    With ``hist``, the store of an earlier batch run, the log isn't read.
+    """
+    hist = hist or history_store(spark, root)
     record = report_record(batch.read_stacked_views(spark, hist))
     return _report(record, hist, "batch_report")
 
 
 def realtime_stacked(spark: SparkSession, hist: ViewStore, live: ViewStore) -> DataFrame:
     """The served realtime results, stacked: three merged, the rest from history."""
-    history = batch.read_stacked_views(spark, hist).where(F.col("view").isin(*HISTORY_ONLY))
+    past = batch.read_stacked_views(spark, hist).where(F.col("view").isin(*HISTORY_ONLY))
     errors = serving.merge_error_counts(
         batch.read_batch_view(spark, hist, FATAL_ERROR_COUNTS),
         serving.snapshot_error_sum(read_snapshots(spark, live, FATAL_ERROR_COUNTS)),
@@ -119,7 +134,7 @@ def realtime_stacked(spark: SparkSession, hist: ViewStore, live: ViewStore) -> D
         serving.snapshot_top_dates(read_snapshots(spark, live, TOP5_DATES)),
     )
     return (
-        history.unionByName(stacked(errors, FATAL_ERROR_COUNTS, None, "errors_count"))
+        past.unionByName(stacked(errors, FATAL_ERROR_COUNTS, None, "errors_count"))
         .unionByName(stacked(busy, SMALLEST_APPBUSY_NODE, "node", "app_busy_num"))
         .unionByName(
             dates_ranked.select(
@@ -133,9 +148,11 @@ def realtime_stacked(spark: SparkSession, hist: ViewStore, live: ViewStore) -> D
     )
 
 
-def realtime_report(spark: SparkSession, root: str) -> DataFrame:
-    """The realtime record as served, overcounting included."""
-    hist, live = _layers(spark, root)
+def realtime_report(
+    spark: SparkSession, root: str, hist: ViewStore | None = None, live: ViewStore | None = None
+) -> DataFrame:
+    """The realtime record as served, overcounting included; from the given stores or from the tables."""
+    hist, live = hist or history_store(spark, root), live or snapshot_store(spark, root)
     record = report_record(realtime_stacked(spark, hist, live), resynch_field="total_resynch_counts")
     return _report(record, hist, "realtime_report")
 
@@ -151,12 +168,12 @@ def merged_counts(spark: SparkSession, root: str) -> tuple[ViewStore, DataFrame]
 
 def merge_counts(spark: SparkSession, root: str) -> DataFrame:
     """Exact merge of history and live counts per metric and key."""
-    return merged_counts(spark, root)[1]
+    return serving.merge_counts(history.batch_counts(spark, root), latest_counts(spark, root))
 
 
 def exact_stacked(spark: SparkSession, hist: ViewStore, counts: DataFrame) -> DataFrame:
     """Realtime results ranked from merged uncut counts; the rest from history."""
-    history = batch.read_stacked_views(spark, hist).where(
+    past = batch.read_stacked_views(spark, hist).where(
         F.col("view").isin(EARLIEST_FATAL_KERNEL_DATE, FATAL_NODE_FREQUENCY, MESSAGE_CONTENT_FREQUENCY)
     )
 
@@ -166,7 +183,7 @@ def exact_stacked(spark: SparkSession, hist: ViewStore, counts: DataFrame) -> Da
     by_count = (F.desc("n"), F.asc_nulls_first("key"))
     busy_order = (F.asc("n"), F.asc_nulls_first("key"))
     return (
-        history.unionByName(stacked(metric(ERRORS_COUNT), FATAL_ERROR_COUNTS, None, "n"))
+        past.unionByName(stacked(metric(ERRORS_COUNT), FATAL_ERROR_COUNTS, None, "n"))
         .unionByName(stacked(metric(RESYNCH_COUNT), TOTAL_RESYNCH_COUNTS, "key", "n", F.asc("key")))
         .unionByName(stacked(metric(DATE_COUNT).orderBy(*by_count).limit(5), TOP5_DATES, "key", "n", *by_count))
         .unionByName(

@@ -183,16 +183,17 @@ def changed_count_store(spark: SparkSession, root: str) -> ViewStore:
     return store
 
 
-def snapshot_store(spark: SparkSession, root: str) -> ViewStore:
-    """The speed store a per-minute replay fills: changed counts and the four views.
+def snapshot_store(spark: SparkSession, root: str, views: tuple[str, ...] = tuple(SPEED_VIEWS)) -> ViewStore:
+    """The speed store a per-minute replay fills: changed counts and ``views``.
 
-    The live records are scanned once, for the changed counts; the four
-    views are derived from that stored table.
+    The live records are scanned once, for the changed counts; the views
+    are derived from that stored table.
     """
     store = changed_count_store(spark, root)
     changes = store.read_snapshots(spark, STREAM_COUNTS, METRIC_SCHEMA)
-    for name, df in snapshot_history_from_changes(changes).items():
-        store.write_snapshots(df, name)
+    histories = snapshot_history_from_changes(changes)
+    for name in views:
+        store.write_snapshots(histories[name], name)
     return store
 
 
