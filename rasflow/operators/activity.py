@@ -18,6 +18,11 @@ def alert_flag_frequency(events: DataFrame) -> DataFrame:
     )
 
 
+def component_level_counts(events: DataFrame) -> DataFrame:
+    """Events per system component and severity level, both as written; NULL is a value of its own."""
+    return events.groupBy("system_component", "level").agg(F.count(F.lit(1)).alias("count"))
+
+
 def node_bursts(events: DataFrame, window: str = BURST_WINDOW, threshold: int = BURST_THRESHOLD) -> DataFrame:
     """Half-hour windows of event time in which one node logged at least ``threshold`` events.
 

@@ -6,7 +6,7 @@ traced, and leave the analyses to count the data as it is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rasflow.schema import EVENT_COLUMNS
@@ -96,15 +96,33 @@ def duplicate_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _lateness() -> Column:
+    """Send time minus event time in seconds. Epochs may lie anywhere in 64 bits; decimals hold their difference exactly."""
+    return F.col("timestamp").cast("decimal(20,0)") - F.unix_seconds("datetime").cast("decimal(20,0)")
+
+
+def late_event_share(events: DataFrame) -> DataFrame:
+    """Per hour of send time, the share of events over one, six and twenty-four hours late.
+
+    It tells how long a watermark must wait for a time-windowed live view.
+    """
+    sent = F.floor(F.col("timestamp").cast("decimal(20,0)") / F.lit(3600).cast("decimal(4,0)")).cast("bigint")
+    shares = [F.avg((F.col("late") > 3600 * h).cast("double")).alias(f"over_{h}h") for h in (1, 6, 24)]
+    return (
+        events.where(F.col("timestamp").isNotNull() & F.col("datetime").isNotNull())
+        .select(sent.alias("sent_hour"), _lateness().alias("late"))
+        .groupBy("sent_hour")
+        .agg(F.count(F.lit(1)).alias("events"), *shares)
+    )
+
+
 def lateness_profile(events: DataFrame) -> DataFrame:
     """Events per whole hour of lateness: send time minus event time.
 
     Negative hours are events stamped ahead of their send time; the hour
     is rounded down, so -1 covers the hour before the send time.
     """
-    # Epochs may lie anywhere in 64 bits; decimals hold their difference exactly.
-    lateness = F.col("timestamp").cast("decimal(20,0)") - F.unix_seconds("datetime").cast("decimal(20,0)")
-    hours = F.floor(lateness / F.lit(3600).cast("decimal(4,0)"))
+    hours = F.floor(_lateness() / F.lit(3600).cast("decimal(4,0)"))
     return (
         events.where(F.col("timestamp").isNotNull() & F.col("datetime").isNotNull())
         .select(hours.cast("bigint").alias("lateness_hours"))

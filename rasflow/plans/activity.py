@@ -13,6 +13,11 @@ def alert_flag_frequency(spark: SparkSession, root: str) -> DataFrame:
     return activity.alert_flag_frequency(log_events(spark, root))
 
 
+def component_level_counts(spark: SparkSession, root: str) -> DataFrame:
+    """History events per system component and level, for an operations dashboard."""
+    return activity.component_level_counts(log_events(spark, root))
+
+
 def node_bursts(spark: SparkSession, root: str) -> DataFrame:
     """Half-hour windows in which one node logged at least ten history events."""
     return activity.node_bursts(log_events(spark, root))

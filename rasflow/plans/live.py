@@ -50,6 +50,11 @@ def stream_duplicate_records(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_records(records(spark, root))
 
 
+def late_event_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of live events that are late, per hour of send time."""
+    return quality.late_event_share(live_events(records(spark, root)))
+
+
 def event_lateness_profile(spark: SparkSession, root: str) -> DataFrame:
     """Hours between send time and event time, over the speed layer's events."""
     return quality.lateness_profile(live_events(records(spark, root)))

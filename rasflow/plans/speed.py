@@ -183,6 +183,12 @@ def changed_count_store(spark: SparkSession, root: str) -> ViewStore:
     return store
 
 
+def stream_counts_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every changed count that a per-minute run of ``stream_counts`` appends, with its epoch."""
+    history = changed_count_store(spark, root).read_snapshots(spark, STREAM_COUNTS, METRIC_SCHEMA)
+    return history.select("metric", "key", "n", "epoch_id")
+
+
 def snapshot_store(spark: SparkSession, root: str, views: tuple[str, ...] = tuple(SPEED_VIEWS)) -> ViewStore:
     """The speed store a per-minute replay fills: changed counts and ``views``.
 

@@ -20,13 +20,25 @@ from rasflow.sources.tables import read_table
 from rasflow.sources.text import append_log_text
 
 
-def archive_history(spark: SparkSession, root: str) -> DataFrame:
-    """The archive plus every newly parsed log line, kept as one typed table."""
-    path = f"{fresh_folder(spark, 'history')}/events"
+def archive_history(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The archive plus every newly parsed log line, kept as one typed table.
+
+    A rerun with the same ``path`` replaces the table; without one it goes to
+    a new shared folder.
+    """
+    path = path or f"{fresh_folder(spark, 'history')}/events"
     write_history(all_history_events(spark, root), path)
     return read_history(spark, path)
 
 
+def history_partition_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Events per month of the stored history after a rerun, to see that reruns replace and late lines land in their month."""
+    path = f"{fresh_folder(spark, 'history')}/events"
+    archive_history(spark, root, path)
+    month = F.coalesce(F.concat_ws("-", F.year("datetime"), F.month("datetime")), F.lit(""))
+    return archive_history(spark, root, path).groupBy(month.alias("year_month")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def export_log_text(spark: SparkSession, root: str) -> DataFrame:
     """Archive events rendered as log lines and appended to a text log folder."""
     lines = format_log_lines(archive_events(spark, root))
