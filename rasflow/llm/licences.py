@@ -52,8 +52,9 @@ NOTICES = {
 #: Every notice has one of these; other paragraphs can't be confirmed.
 MARKS = "(?i)licen[cs]e|redistribut|permission"
 FEATURES = 1 << 12
-#: Ordinary paragraphs that the unknown class is trained on, and copies of each notice against them.
+#: Ordinary paragraphs that the unknown class is trained on, their greatest length, and copies of each notice against them.
 SAMPLE = 1_000
+LONGEST = 2_000
 COPIES = 10
 #: Least probability of a family, and least share of a notice's words that the paragraph must hold.
 CERTAIN = 0.5
@@ -86,10 +87,11 @@ def licence_classifier(docs: DataFrame, sample: int = SAMPLE) -> LogisticRegress
             cuts = {(0, 0), (1, 0), (0, 1), (2, 0), (0, 2)} if len(words) > 5 else {(0, 0)}
             rows += [(" ".join(words[a : len(words) - b]), float(label)) for a, b in sorted(cuts)] * COPIES
     notices = spark.createDataFrame(rows, "paragraph string, label double")
-    # One paragraph from each of a bounded number of documents.
-    picked = docs.filter("text IS NOT NULL").select("text").orderBy(F.xxhash64("text")).limit(sample)
-    ordinary = picked.select(F.element_at(_paragraphs(F.col("text")), 1).alias("paragraph"), F.lit(0.0).alias("label"))
-    training = stored(_features(notices.union(ordinary.filter(~F.col("paragraph").rlike(MARKS)))).select("label", "features"), "notices")
+    # One paragraph from each of a bounded number of documents; only such paragraphs are sorted, never whole texts.
+    first = docs.select(F.element_at(_paragraphs(F.col("text")), 1).alias("paragraph"), F.xxhash64("text").alias("order"))
+    fitting = first.filter((F.length("paragraph") <= LONGEST) & ~F.col("paragraph").rlike(MARKS))
+    ordinary = fitting.orderBy("order", "paragraph").limit(sample).select("paragraph", F.lit(0.0).alias("label"))
+    training = stored(_features(notices.union(ordinary)).select("label", "features"), "notices")
     return LogisticRegression(maxIter=40, regParam=0.001, family="multinomial").fit(training)
 
 
