@@ -87,10 +87,11 @@ def licence_classifier(docs: DataFrame, sample: int = SAMPLE) -> LogisticRegress
             cuts = {(0, 0), (1, 0), (0, 1), (2, 0), (0, 2)} if len(words) > 5 else {(0, 0)}
             rows += [(" ".join(words[a : len(words) - b]), float(label)) for a, b in sorted(cuts)] * COPIES
     notices = spark.createDataFrame(rows, "paragraph string, label double")
-    # One paragraph from each of a bounded number of documents; only such paragraphs are sorted, never whole texts.
+    # One paragraph for each of ``sample`` hash values: each task sends no more than that many, and no task gets them all.
     first = docs.select(F.element_at(_paragraphs(F.col("text")), 1).alias("paragraph"), F.xxhash64("text").alias("order"))
     fitting = first.filter((F.length("paragraph") <= LONGEST) & ~F.col("paragraph").rlike(MARKS))
-    ordinary = fitting.orderBy("order", "paragraph").limit(sample).select("paragraph", F.lit(0.0).alias("label"))
+    picked = fitting.groupBy(F.pmod("order", F.lit(sample))).agg(F.min(F.struct("order", "paragraph")).alias("least"))
+    ordinary = picked.select("least.paragraph", F.lit(0.0).alias("label"))
     training = stored(_features(notices.union(ordinary)).select("label", "features"), "notices")
     return LogisticRegression(maxIter=40, regParam=0.001, family="multinomial").fit(training)
 
