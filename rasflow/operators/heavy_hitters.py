@@ -1,17 +1,9 @@
 """Approximate top-k with a stated error bound, for keys too many to count exactly.
 
-Each partition keeps a Misra-Gries summary: counts for at most ``capacity``
-keys. When it holds more, the (capacity+1)-th largest count is subtracted
-from every counter and counters at zero or below are dropped. Every such
-cut removes the same amount from at least capacity+1 counters, so over a
-partition of n events a key's kept count falls short of its true count by
-at most n/(capacity+1), and a key that was dropped has a true count of at
-most that much. The summaries are summed per key over all partitions, and
-the shortfalls add up to at most N/(capacity+1) over N events, so every
-estimate c obeys f - N/(capacity+1) <= c <= f.
-
-Only summaries move between tasks, never the events, so a key that holds a
-third of all events costs one counter per partition.
+Spark's ``approx_top_k`` sketches keep counts for a bounded number of keys.
+With room for ``tracked`` keys the sketch has a table of the next power of two
+from 4/3 of that, and every count is off by at most 3.5 rows in that many.
+Sketches are combined in two steps, so no task receives those of all others.
 """
 
 from __future__ import annotations
@@ -19,66 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_CAPACITY = 2000
-
-_SUMMARY_SCHEMA = "item string, c long"
-
-
-def _summarize(capacity: int):
-    """A ``mapInPandas`` function: a partition's items in, its summary out.
-
-    The function refers to nothing else in this package, so Spark ships it
-    to Python workers by value and they need not import the library.
-    """
-
-    def run(batches):
-        import pandas as pd
-
-        def cut(counts):
-            if len(counts) <= capacity:
-                return counts
-            floor = counts.nlargest(capacity + 1).iloc[-1]
-            counts = counts - floor
-            return counts[counts > 0]
-
-        acc = pd.Series(dtype="int64")
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            acc = acc.add(pdf["item"].value_counts(sort=False), fill_value=0).astype("int64")
-            if len(acc) > 4 * capacity:
-                acc = cut(acc)
-        acc = cut(acc)
-        yield pd.DataFrame({"item": acc.index.astype(object), "c": acc.values.astype("int64")})
-
-    return run
-
-
-def _encode(key: str):
-    """A string that keeps NULL apart from every text, including ''."""
-    return F.when(F.col(key).isNull(), F.lit("0")).otherwise(F.concat(F.lit("1"), F.col(key)))
-
+#: Keys that a sketch tracks; its table of 8,192 keeps each count within 0.0005 of all rows.
+TRACKED = 6144
+#: Tasks among which the first combining step is shared out.
+LANES = 200
 
-def frequent_items(df: DataFrame, key: str, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
-    """Estimated counts of the frequent values of ``key``: ``key, count``.
 
-    Each estimate undercounts by at most N/(capacity+1) over N rows. Only
-    the summaries, at most ``capacity`` rows per input partition, are
-    shuffled.
-    """
-    encoded = df.select(_encode(key).alias("item"))
-    summaries = encoded.mapInPandas(_summarize(capacity), _SUMMARY_SCHEMA)
-    totals = summaries.groupBy("item").agg(F.sum("c").alias("count"))
-    return totals.select(
-        F.when(F.col("item").startswith("1"), F.substring(F.col("item"), 2, 1 << 30)).alias(key),
-        F.col("count").cast("bigint").alias("count"),
-    )
+def frequent_items(df: DataFrame, key: str, tracked: int = TRACKED) -> DataFrame:
+    """Estimated counts of the frequent values of ``key``, null included: ``key, count``."""
+    lanes = df.select(F.col(key).alias("item"), (F.spark_partition_id() % LANES).alias("lane"))
+    sketches = lanes.groupBy("lane").agg(F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"))
+    combined = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    items = combined.select(F.expr(f"inline(approx_top_k_estimate(sketch, {tracked}))"))
+    return items.select(F.col("item").alias(key), F.col("count").cast("bigint").alias("count"))
 
 
-def approx_top_k(df: DataFrame, key: str, k: int, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
+def approx_top_k(df: DataFrame, key: str, k: int, tracked: int = TRACKED) -> DataFrame:
     """The k keys with the highest estimated counts, ties by key (NULL first)."""
-    return (
-        frequent_items(df, key, capacity)
-        .orderBy(F.desc("count"), F.asc_nulls_first(key))
-        .limit(k)
-    )
+    return frequent_items(df, key, tracked).orderBy(F.desc("count"), F.asc_nulls_first(key)).limit(k)

@@ -50,7 +50,7 @@ def test_queries_keep_the_bound(request, spark, scale, job, key, k, fatal):
     check_bound(rows_of(job(spark, root)), exact, events.count(), k, 0.001)
 
 
-def test_tiny_summaries_undercount_within_bound(spark):
+def test_tiny_sketches_keep_their_bound(spark):
     # Made-up keys: a few heavy ones, a hot key and a long tail, over many partitions.
     rng = random.Random(7)
     rows = [("hot",)] * 3000 + [(None,)] * 400 + [("",)] * 300
@@ -60,10 +60,11 @@ def test_tiny_summaries_undercount_within_bound(spark):
     df = spark.createDataFrame(rows, "key string").repartition(23)
     exact = exact_counts(df, "key")
     n = len(rows)
-    capacity = 30
-    est = {r[0]: r[1] for r in frequent_items(df, "key", capacity=capacity).collect()}
-    for key, f in exact.items():
-        c = est.get(key, 0)
-        assert f - n / (capacity + 1) <= c <= f
-    top = rows_of(approx_top_k(df, "key", 3, capacity=capacity))
+    tracked = 48  # a table of 64
+    off = 3.5 / 64 * n
+    est = {r[0]: r[1] for r in frequent_items(df, "key", tracked).collect()}
+    for key, c in est.items():
+        assert abs(c - exact[key]) <= off
+    assert all(key in est for key, f in exact.items() if f > 2 * off)
+    top = rows_of(approx_top_k(df, "key", 3, tracked))
     assert [r[0] for r in top][:1] == ["hot"]
