@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from rasflow.functions.parsing import decode_payload, parse_log_lines
 from rasflow.operators import quality
-from rasflow.schema import EVENT_COLUMNS
 from rasflow.session import fresh_folder, use_utc
-from rasflow.sources.history import write_history
+from rasflow.sources.history import load_path, read_history, write_history
 from rasflow.sources.tables import read_table
 
 STREAM_RECORDS = "stream_records"
@@ -60,13 +59,23 @@ def event_lateness_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.lateness_profile(live_events(records(spark, root)))
 
 
-def resume_offsets(recs: DataFrame) -> DataFrame:
+#: Stands for the start of a partition in a bus source's starting offsets.
+EARLIEST = -2
+
+
+def resume_offsets(recs: DataFrame, partitions: int = 0) -> DataFrame:
     """Per topic, the first offset of each partition that follows the given records.
 
     ``offsets`` is JSON in the form a bus source takes as its starting
-    offsets, so a new speed job can begin exactly where these records end.
+    offsets, so a new speed job can begin exactly where these records end. The
+    source wants every partition named: those without records, up to the
+    highest seen or to ``partitions`` in all, start at their beginning.
     """
-    nxt = recs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+    ends = recs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+    last = F.greatest(F.max("partition"), F.lit(partitions - 1))
+    topics = ends.groupBy("topic").agg(last.alias("last"))
+    every = topics.select("topic", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("partition"))
+    nxt = every.join(ends, ["topic", "partition"], "left").fillna(EARLIEST, ["next_offset"])
     return nxt.groupBy("topic").agg(
         F.to_json(
             F.map_from_entries(
@@ -76,22 +85,28 @@ def resume_offsets(recs: DataFrame) -> DataFrame:
     )
 
 
-def fold_into_history(recs: DataFrame, history_path: str, offsets_path: str) -> DataFrame:
-    """Append the live layer's events to the history table and record where live ends.
+def fold_into_history(recs: DataFrame, history_path: str, offsets_path: str, load: str) -> DataFrame:
+    """Add the live layer's events to the history table and record where live ends.
 
     The rows are the events exactly as the speed layer counted them
     (payload text parsed without JSON decoding), so batch counts over the
     grown history equal the exact merge of both layers. The speed layer
     then restarts with a new store and checkpoint from ``offsets_path``.
+
+    ``load`` names this fold. If it stops midway, run it again under the same
+    name: what the first try added is replaced. Every later fold needs a name
+    of its own. Returns the events as stored.
     """
-    events = live_events(recs)
-    write_history(events, history_path, mode="append")
+    write_history(live_events(recs), history_path, load)
     resume_offsets(recs).write.mode("overwrite").json(offsets_path)
-    return events
+    return read_history(recs.sparkSession, load_path(history_path, load))
 
 
-def fold_live_into_history(spark: SparkSession, root: str) -> DataFrame:
-    """Move the recorded live events into a history table; returns the moved rows."""
-    folder = fresh_folder(spark, "fold")
-    fold_into_history(records(spark, root), f"{folder}/history", f"{folder}/resume_offsets")
-    return live_events(records(spark, root)).select(*EVENT_COLUMNS)
+def fold_live_into_history(spark: SparkSession, root: str, path: str | None = None, load: str = "live") -> DataFrame:
+    """Move the recorded live events into the history table at ``path``; returns the moved rows.
+
+    Without a path they go to a new shared folder. The offsets at which the
+    live layer resumes are written beside the table.
+    """
+    path = path or f"{fresh_folder(spark, 'fold')}/events"
+    return fold_into_history(records(spark, root), path, f"{path.rstrip('/')}_resume_offsets", load)

@@ -23,8 +23,8 @@ from rasflow.sources.text import append_log_text
 def archive_history(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """The archive plus every newly parsed log line, kept as one typed table.
 
-    A rerun with the same ``path`` replaces the table; without one it goes to
-    a new shared folder.
+    A rerun with the same ``path`` replaces these events and keeps live events
+    that were folded in since; without a path they go to a new shared folder.
     """
     path = path or f"{fresh_folder(spark, 'history')}/events"
     write_history(all_history_events(spark, root), path)

@@ -1,7 +1,13 @@
-"""The typed history table: events partitioned by month of event time."""
+"""The typed history table: events partitioned by load and by month of event time.
+
+A load is what one job brought in under one name. Writing it again replaces
+it and leaves all other loads as they are, so any job can be retried.
+"""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,11 +18,20 @@ HISTORY_PARTITION = "event_month"
 HISTORY_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField(HISTORY_PARTITION, T.StringType())])
 
 
-def write_history(events: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write events as a typed table partitioned by month of event time.
+ARCHIVE_LOAD = "archive"
+
+
+def load_path(path: str, load: str) -> str:
+    """Where a load lies in the history table at ``path``."""
+    if not re.fullmatch(r"[A-Za-z0-9._-]+", load):
+        raise ValueError(f"a load is named with letters, digits, '.', '_' and '-', not {load!r}")
+    return f"{path.rstrip('/')}/load={load}"
+
+
+def write_history(events: DataFrame, path: str, load: str = ARCHIVE_LOAD) -> None:
+    """Write events as one load of the history table, in place of what that load held before.
 
-    ``overwrite`` replaces the table, so a rerun does not add rows twice;
-    ``append`` adds new events. Events without a time share one partition.
+    Events without a time share one partition.
 
     There is no shuffle before the write: logs are written in time order,
     so each input split spans few months and each task writes few files,
@@ -25,9 +40,9 @@ def write_history(events: DataFrame, path: str, mode: str = "overwrite") -> None
     """
     (
         events.select(*EVENT_COLUMNS, F.date_format("datetime", "yyyy-MM").alias(HISTORY_PARTITION))
-        .write.mode(mode)
+        .write.mode("overwrite")
         .partitionBy(HISTORY_PARTITION)
-        .parquet(path)
+        .parquet(load_path(path, load))
     )
 
 

@@ -177,7 +177,9 @@ def test_resume_offsets_point_past_the_last_record(spark):
 
     recs = records_frame(spark, BATCHES[0], 0, 10).unionByName(records_frame(spark, BATCHES[1], 3, 50))
     (topic, offsets), = rows_of(resume_offsets(recs))
-    assert topic == "ras-live" and json.loads(offsets) == {"0": 14, "3": 55}
+    assert topic == "ras-live" and json.loads(offsets) == {"0": 14, "1": -2, "2": -2, "3": 55}
+    (_, offsets), = rows_of(resume_offsets(recs, partitions=5))
+    assert json.loads(offsets)["4"] == -2
 
 
 def test_text_log_stream_feeds_the_speed_views(spark, folders):
