@@ -108,42 +108,49 @@ def batch_store(spark: SparkSession) -> ViewStore:
     return ViewStore(fresh_folder(spark, "store")).layer("batch")
 
 
-def batch_views(spark: SparkSession, root: str) -> DataFrame:
-    """Parse history once and replace the eight batch views; returns them stacked."""
-    events = log_events(spark, root)
-    return batch.run_batch_views(spark, events, batch_store(spark))
+def batch_views(spark: SparkSession, root: str, hist: ViewStore | None = None) -> DataFrame:
+    """Parse history once and replace the eight batch views; returns them stacked.
+
+    They are kept in the store ``hist``, where reports find them and a rerun
+    replaces them; without one, in a new store.
+    """
+    return batch.run_batch_views(spark, log_events(spark, root), hist or batch_store(spark))
+
+
+def batch_views_from_log(spark: SparkSession, path: str, hist: ViewStore | None = None) -> DataFrame:
+    """The batch views over a text log at ``path`` instead of a table."""
+    use_utc(spark)
+    return batch.run_batch_views_from_log(spark, path, hist or batch_store(spark))
 
 
-def archive_views(spark: SparkSession, root: str) -> DataFrame:
+def archive_views(spark: SparkSession, root: str, hist: ViewStore | None = None) -> DataFrame:
     """The eight views straight from the typed archive, with no text parsing."""
-    store = ViewStore(fresh_folder(spark, "store")).layer("archive")
-    return batch.run_batch_views(spark, archive_events(spark, root), store)
+    return batch.run_batch_views(spark, archive_events(spark, root), hist or batch_store(spark))
 
 
-def full_history_views(spark: SparkSession, root: str) -> DataFrame:
+def full_history_views(spark: SparkSession, root: str, hist: ViewStore | None = None) -> DataFrame:
     """The eight views over the archive and the parsed log lines together."""
-    store = ViewStore(fresh_folder(spark, "store")).layer("history")
-    return batch.run_batch_views(spark, all_history_events(spark, root), store)
+    return batch.run_batch_views(spark, all_history_events(spark, root), hist or batch_store(spark))
 
 
-def batch_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Uncut counts of the four live metrics over history, as stored."""
-    store = batch_store(spark)
+def batch_counts(spark: SparkSession, root: str, hist: ViewStore | None = None) -> DataFrame:
+    """Uncut counts of the four live metrics over history, as stored beside the batch views."""
+    store = hist or batch_store(spark)
     store.write_view(running_counts(log_events(spark, root)), LIVE_COUNTS)
     return live_metric_counts(store.read_view(spark, LIVE_COUNTS, METRIC_SCHEMA))
 
 
 def approx_top_fatal_nodes(spark: SparkSession, root: str) -> DataFrame:
-    """Top twenty FATAL nodes from bounded summaries; counts short by at most N/2001."""
+    """Top twenty FATAL nodes from bounded sketches; counts off by at most N/2000."""
     events = log_events(spark, root, "FATAL").where(has_level("FATAL"))
     return approx_top_k(events, "node", 20)
 
 
 def approx_top_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Top twenty exact messages from bounded summaries; counts short by at most N/2001."""
+    """Top twenty exact messages from bounded sketches; counts off by at most N/2000."""
     return approx_top_k(log_events(spark, root), "message_content", 20)
 
 
 def approx_top_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Top five raw dates from bounded summaries; counts short by at most N/2001."""
+    """Top five raw dates from bounded sketches; counts off by at most N/2000."""
     return approx_top_k(log_events(spark, root), "date", 5)

@@ -6,6 +6,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of, same_bag
@@ -15,16 +16,24 @@ from rasflow.sources.history import read_history, write_history
 from rasflow.sources.store import ViewStore
 
 
-def test_history_rerun_replaces_and_fold_appends(spark, small_root):
+def test_history_rerun_replaces_and_fold_appends(spark, small_root, monkeypatch):
     path = tempfile.mkdtemp(prefix="rasflow-history-") + "/events"
     events = history.all_history_events(spark, small_root)
     write_history(events, path)
     write_history(events, path)
     assert read_history(spark, path).count() == events.count()
     recs = live.records(spark, small_root)
-    folded = live.fold_into_history(recs, path, path + "_offsets")
+    with monkeypatch.context() as stopped:
+        # The first try ends between its two writes.
+        stopped.setattr(live, "resume_offsets", lambda recs: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            live.fold_into_history(recs, path, path + "_offsets", "june")
+    folded = live.fold_into_history(recs, path, path + "_offsets", "june")
     assert read_history(spark, path).count() == events.count() + recs.count()
     assert folded.count() == recs.count()
+    live.fold_live_into_history(spark, small_root, path, "july")
+    upkeep.archive_history(spark, small_root, path)
+    assert read_history(spark, path).count() == events.count() + 2 * recs.count()
     months = {r[0] for r in spark.read.parquet(path).select("event_month").distinct().collect()}
     assert None in months and "2005-06" in months
 
@@ -91,3 +100,13 @@ def test_batch_job_over_a_text_log(spark, odd_root):
         spark, parse_log_lines(lines), ViewStore(tempfile.mkdtemp(prefix="rasflow-b-"))
     )
     assert same_bag(rows_of(from_text), rows_of(from_table))
+
+
+def test_reports_read_the_named_store_and_no_log(spark, small_root):
+    from rasflow.plans import serving
+
+    store = ViewStore(tempfile.mkdtemp(prefix="rasflow-named-"))
+    views = rows_of(history.batch_views(spark, small_root, store))
+    assert same_bag(rows_of(history.batch_views(spark, small_root, store)), views)
+    report = rows_of(serving.batch_report(spark, "/no/such/tables", store))
+    assert report == rows_of(serving.batch_report(spark, small_root))
