@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rasflow.llm.bloom import with_possible
@@ -69,6 +69,18 @@ def gram_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return placed.groupBy(gram).agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows of :func:`gram_counts` that occur often enough for at most ``most`` of them to be left.
+
+    Rows that occur equally often stay or go together. The least frequency is
+    read off the number of rows at each one, so no task sorts all rows.
+    """
+    occurs = F.col("ordinary") + F.col("toxic")
+    sizes = counts.groupBy(occurs.alias("occurs")).agg(F.count("*").alias("rows"))
+    running = sizes.select("occurs", F.sum("rows").over(Window.orderBy(F.desc("occurs"))).alias("rows"))
+    return counts.filter(occurs >= running.filter(F.col("rows") <= most).select(F.min("occurs")).scalar())
+
+
 @dataclass
 class ToxicityModel:
     """``log(toxic / ordinary)`` of known character sequences and of contexts, and the calibration."""
@@ -150,8 +162,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Counts from all labelled documents that are not held out, calibration on a bounded sample of others."""
     known = one_label(labels, "toxic").filter(~held_out(F.col("doc_id")))
     counted = gram_counts(docs, known.filter(~calibrated(F.col("doc_id"))))
-    most = counted.orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "gram").limit(GRAMS)
-    model = fit_grams(zip(*(c.to_pylist() for c in most.toArrow().columns)))
+    model = fit_grams(zip(*(c.to_pylist() for c in most_frequent(counted, GRAMS).toArrow().columns)))
     shared = docs.sparkSession.sparkContext.broadcast((model.grams, model.contexts))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -163,6 +163,13 @@ def test_quality_and_toxicity_on_held_out_documents(labelled, odd_docs, no_docs)
     assert toxicity.score_toxicity(odd_docs, model).filter("score BETWEEN 0 AND 1").count() == odd_docs.count()
 
 
+def test_frequent_sequences_stay_within_the_limit(spark):
+    counts = spark.createDataFrame([("a", 3, 2), ("b", 0, 2), ("c", 1, 1), ("d", 1, 0)], "gram string, ordinary long, toxic long")
+    for most, kept in ((0, ""), (1, "a"), (2, "a"), (3, "abc"), (4, "abcd"), (9, "abcd")):
+        assert sorted(r.gram for r in toxicity.most_frequent(counts, most).collect()) == list(kept)
+    assert toxicity.most_frequent(counts.limit(0), 5).count() == 0
+
+
 def test_languages(spark, odd_docs, no_docs):
     rng = random.Random(1)
     kinds = {"xx": "the of and with that from this have".split(), "yy": "der die und nicht eine ist auch sich".split()}
