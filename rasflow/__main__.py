@@ -16,7 +16,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from rasflow.plans import activity, failures, history, live, serving, speed, upkeep
+from rasflow.plans import activity, failures, history, live, live_tables, serving, speed, upkeep
 from rasflow.session import build_session
 from rasflow.sources.records import read_log_stream
 from rasflow.sources.store import ViewStore
@@ -31,6 +31,7 @@ JOBS = {
         parse_null_profile date_datetime_mismatch duplicate_lines""",
     live: """decode_stream_records parse_stream_records stream_duplicate_records event_lateness_profile
         late_event_share fold_live_into_history""",
+    live_tables: "clean_live_events live_hourly_levels",
     speed: """speed_views speed_views_overwrite speed_views_as_deployed stream_fatal_error_count
         stream_resynch_by_month stream_top_dates stream_least_busy_node stream_counts stream_counts_history
         latest_counts speed_snapshot_history""",
