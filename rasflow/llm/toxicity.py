@@ -8,36 +8,39 @@ the classes apart so gets about the same likelihood from both, and forms of a
 word that were never seen are judged by their stem. A word's log-likelihoods
 are compared per character; a document is judged by its most telling words and
 by its mean.
+
+The models are tables with all character sequences of the labelled documents,
+and each different word is scored once, by a join.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rasflow.llm.bloom import with_possible
-from rasflow.llm.tables import held_out, labelled_sample, one_label
+from rasflow.llm.tables import held_out, labelled_sample, one_label, stored
 from rasflow.sources.tables import read_table
 
 #: Characters before the next one that the classes' own counts look at, and that the shared counts do.
 CONTEXT = 12
 SHARED_CONTEXT = 3
 DISCOUNT = 0.75
-#: Character sequences that the model keeps, the most frequent ones; all others are left to the shared lower order.
-GRAMS = 400_000
 #: Labelled documents of either class on which scores are calibrated.
 SAMPLE = 3_000
 THRESHOLD = 0.3
-#: Words whose comparison a task remembers before it starts afresh.
-REMEMBERED = 200_000
+#: Words whose scores are sent to all tasks, the most frequent ones; all others get theirs by a join.
+COMMON = 200_000
+#: Scores are multiples of one part in this many, so their sums don't depend on the order.
+PARTS = float(1 << 30)
 START, END = "^", "$"
 WORDS = re.compile(r"[^\W\d_]+")
 TOP = 3
@@ -69,82 +72,131 @@ def gram_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return placed.groupBy(gram).agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
 
-def most_frequent(counts: DataFrame, most: int) -> DataFrame:
-    """The rows of :func:`gram_counts` that occur often enough for at most ``most`` of them to be left.
+def most_frequent(counts: DataFrame, most: int, frequency: str = "ordinary + toxic") -> DataFrame:
+    """The rows that occur often enough for at most ``most`` of them to be left.
 
     Rows that occur equally often stay or go together. The least frequency is
     read off the number of rows at each one, so no task sorts all rows.
     """
-    occurs = F.col("ordinary") + F.col("toxic")
+    occurs = F.expr(frequency)
     sizes = counts.groupBy(occurs.alias("occurs")).agg(F.count("*").alias("rows"))
     running = sizes.select("occurs", F.sum("rows").over(Window.orderBy(F.desc("occurs"))).alias("rows"))
     return counts.filter(occurs >= running.filter(F.col("rows") <= most).select(F.min("occurs")).scalar())
 
 
+def _rounded(score: Column) -> Column:
+    return F.rint(score * PARTS) / PARTS
+
+
+def sequence_gains(counts: DataFrame) -> DataFrame:
+    """``piece, gain``: what each character sequence in a word adds to ``log(toxic / ordinary)``.
+
+    ``counts`` comes from :func:`gram_counts`. A context adds what any unseen
+    character after it would, and a known sequence adds its difference from that.
+    A sequence that is both has the sum, as a word that holds it goes on from it.
+    """
+    tail = F.expr(f"right(gram, {SHARED_CONTEXT + 1})")
+    before = lambda x: F.expr(f"left({x}, length({x}) - 1)")
+    follows = counts.groupBy(tail.alias("tail")).agg(F.count("*").alias("follows")).withColumn("lower", before("tail"))
+    lower = follows.groupBy("lower").agg(F.sum("follows").alias("all"))
+    shared = follows.join(lower, "lower").select("tail", (F.col("follows") / F.col("all")).alias("shared"))
+    known = counts.withColumn("tail", tail).join(shared, "tail")
+    classes = ("ordinary", "toxic")
+    contexts = known.groupBy(before("gram").alias("context")).agg(
+        F.collect_list(F.struct("gram", *classes, "shared")).alias("next"),
+        *(F.sum(c).alias(f"sum_{c}") for c in classes),
+        *(F.count_if(F.col(c) > 0).alias(f"kinds_{c}") for c in classes),
+    )
+    # Share of a context's likelihood that goes to the lower order.
+    left = {c: F.when(F.col(f"sum_{c}") > 0, DISCOUNT * F.col(f"kinds_{c}") / F.col(f"sum_{c}")).otherwise(1.0) for c in classes}
+    likely = lambda x, c: F.greatest(x[c] - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"sum_{c}"), F.lit(1)) + F.col(f"left_{c}") * x["shared"]
+    unseen = F.log(F.col("left_toxic") / F.col("left_ordinary"))
+    piece = lambda name, gain: F.struct(name.alias("piece"), _rounded(gain).alias("gain"))
+    gains = F.transform("next", lambda x: piece(x["gram"], F.log(likely(x, "toxic") / likely(x, "ordinary")) - unseen))
+    pieces = contexts.withColumns({f"left_{c}": x for c, x in left.items()}).select(
+        F.inline(F.concat(F.array(piece(F.col("context"), unseen)), gains))
+    )
+    return pieces.groupBy("piece").agg(F.sum("gain").alias("gain"))
+
+
 @dataclass
 class ToxicityModel:
-    """``log(toxic / ordinary)`` of known character sequences and of contexts, and the calibration."""
+    """The table of :func:`sequence_gains`, what the start of every word adds, and the calibration."""
 
-    grams: dict[str, float]
-    contexts: dict[str, float]
+    gains: DataFrame
+    start: float
     weights: np.ndarray = field(default_factory=lambda: np.zeros(TOP + 2))
-    seen: dict[str, float] = field(default_factory=dict)
-
-    def word(self, word: str) -> float:
-        """Difference of a word's two log-likelihoods, per character."""
-        padded = START + word + END
-        total = 0.0
-        for end in range(2, len(padded) + 1):
-            gram = padded[max(0, end - CONTEXT - 1) : end]
-            found = self.grams.get(gram)
-            total += self.contexts.get(gram[:-1], 0.0) if found is None else found
-        return total / (len(word) + 1)
-
-    def features(self, text: str | None) -> np.ndarray:
-        """The highest differences among the text's distinct words, the mean over all words, and 1."""
-        words = WORDS.findall((text or "").lower())
-        if len(self.seen) > REMEMBERED:
-            self.seen.clear()
-        seen = self.seen
-        distinct = set(words)
-        for word in [w for w in distinct if w not in seen]:
-            seen[word] = self.word(word)
-        top = sorted((seen[w] for w in distinct), reverse=True)[:TOP]
-        mean = sum(map(seen.__getitem__, words)) / max(1, len(words))
-        return np.array([*top, *[0.0] * (TOP - len(top)), mean, 1.0])
-
-    def score(self, text: str | None) -> float:
-        return 1 / (1 + math.exp(-max(-30.0, min(30.0, float(self.features(text) @ self.weights)))))
-
-
-def fit_grams(counts: Iterable[tuple[str, int, int]]) -> ToxicityModel:
-    """Both models from ``gram, ordinary, toxic``."""
-    counts = list(counts)
-    follows: dict[str, int] = defaultdict(int)
-    lower: dict[str, int] = defaultdict(int)
-    kinds: dict[str, list[int]] = defaultdict(lambda: [0, 0])
-    sums: dict[str, list[int]] = defaultdict(lambda: [0, 0])
-    for gram, *both in counts:
-        tail = gram[-SHARED_CONTEXT - 1 :]
-        follows[tail] += 1
-        lower[tail[:-1]] += 1
-        for c in (0, 1):
-            kinds[gram[:-1]][c] += both[c] > 0
-            sums[gram[:-1]][c] += both[c]
-
-    def left(context: str, c: int) -> float:
-        """Share of a context's likelihood that goes to the lower order."""
-        return DISCOUNT * kinds[context][c] / sums[context][c] if sums[context][c] else 1.0
-
-    grams = {}
-    for gram, *both in counts:
-        context, tail = gram[:-1], gram[-SHARED_CONTEXT - 1 :]
-        shared = follows[tail] / lower[tail[:-1]]
-        likely = [
-            max(both[c] - DISCOUNT, 0) / max(1, sums[context][c]) + left(context, c) * shared for c in (0, 1)
-        ]
-        grams[gram] = math.log(likely[1] / likely[0])
-    return ToxicityModel(grams, {c: math.log(left(c, 1) / left(c, 0)) for c in list(kinds)})
+
+
+def word_scores(words: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Adds ``score`` to different ``word``s: the difference of their two log-likelihoods, per character."""
+    padded = words.select("word", F.concat(F.lit(START), F.col("word"), F.lit(END)).alias("padded"))
+    # Up to CONTEXT characters from the start are a known sequence and the next one's context at once.
+    first = F.transform(F.sequence(F.lit(2), F.least(F.length("padded"), F.lit(CONTEXT))), lambda n: F.substring(F.col("padded"), F.lit(1), n))
+    later = F.when(
+        F.length("padded") > CONTEXT,
+        F.flatten(
+            F.transform(
+                F.sequence(F.lit(1), F.length("padded") - CONTEXT),
+                lambda at: F.when(at == 1, F.array(F.substring(F.col("padded"), at, F.lit(CONTEXT + 1)))).otherwise(
+                    F.array(F.substring(F.col("padded"), at, F.lit(CONTEXT)), F.substring(F.col("padded"), at, F.lit(CONTEXT + 1)))
+                ),
+            )
+        ),
+    ).otherwise(F.array().cast("array<string>"))
+    pieces = with_possible(padded.select("word", F.explode(F.concat(first, later)).alias("piece")), "piece", model.gains)
+    sums = pieces.filter("possible").join(model.gains, "piece").groupBy("word").agg(F.sum("gain").alias("sum"))
+    score = (F.coalesce("sum", F.lit(0.0)) + model.start) / (F.length("word") + 1)
+    return words.join(sums, "word", "left").withColumn("score", _rounded(score)).drop("sum")
+
+
+def words_of(text: str | None) -> Counter[str]:
+    return Counter(WORDS.findall((text or "").lower()))
+
+
+def with_features(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Replaces ``text`` by ``features``: the highest scores among its different words, the mean over all words, and 1."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter()
+            for text in batch.column(0):
+                found.update(words_of(text.as_py()).keys())
+            yield pa.record_batch([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "texts"])
+
+    words = texts.select("text").mapInArrow(counted, "word string, texts long").groupBy("word").agg(F.sum("texts").alias("texts"))
+    scores = stored(word_scores(stored(words, "words"), model), "word-scores")
+    common = most_frequent(scores, COMMON, "texts").select("word", "score").toArrow()
+    shared = texts.sparkSession.sparkContext.broadcast(dict(zip(*(c.to_pylist() for c in common.columns))))
+    kept = [c for c in texts.columns if c != "text"]
+    fields = {"top": pa.list_(pa.float64()), "sum": pa.float64(), "size": pa.int64(), "rare": pa.list_(pa.string()), "times": pa.list_(pa.int64())}
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for batch in batches:
+            rows = []
+            for text in batch.column("text"):
+                words = words_of(text.as_py())
+                own = {w: known[w] for w in words if w in known}
+                rare = [w for w in words if w not in own]
+                top = sorted(own.values(), reverse=True)[:TOP]
+                rows.append((top, sum(x * words[w] for w, x in own.items()), words.total(), rare, [words[w] for w in rare]))
+            columns = zip(*rows) if rows else [()] * len(fields)
+            found = [pa.array(c, t) for c, t in zip(columns, fields.values(), strict=True)]
+            yield pa.record_batch([*map(batch.column, ["row", *kept]), *found], ["row", *kept, *fields])
+
+    numbered = texts.withColumn("row", F.monotonically_increasing_id()).select("row", *kept, "text")
+    added = StructType.fromDDL("top array<double>, sum double, size long, rare array<string>, times array<long>")
+    schema = StructType([*numbered.drop("text").schema, *added])
+    found = stored(numbered.mapInArrow(measured, schema), "text-words")
+    rare = found.select("row", F.inline(F.arrays_zip(F.col("rare").alias("word"), F.col("times").alias("n")))).join(scores, "word")
+    highest = lambda x: F.slice(F.sort_array(x, asc=False), 1, TOP)
+    more = rare.groupBy("row").agg(highest(F.collect_list("score")).alias("more_top"), F.sum(F.col("score") * F.col("n")).alias("more_sum"))
+    none = F.array().cast("array<double>")
+    top = highest(F.concat("top", F.coalesce("more_top", none)))
+    mean = (F.col("sum") + F.coalesce("more_sum", F.lit(0.0))) / F.greatest("size", F.lit(1))
+    padded = F.slice(F.concat(top, F.array_repeat(F.lit(0.0), TOP)), 1, TOP)
+    return found.join(more, "row", "left").select(*kept, F.concat(padded, F.array(mean, F.lit(1.0))).alias("features"))
 
 
 def calibrate(rows: np.ndarray, labels: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -161,34 +213,22 @@ def calibrate(rows: np.ndarray, labels: np.ndarray, rounds: int = 50) -> np.ndar
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Counts from all labelled documents that are not held out, calibration on a bounded sample of others."""
     known = one_label(labels, "toxic").filter(~held_out(F.col("doc_id")))
-    counted = gram_counts(docs, known.filter(~calibrated(F.col("doc_id"))))
-    model = fit_grams(zip(*(c.to_pylist() for c in most_frequent(counted, GRAMS).toArrow().columns)))
-    shared = docs.sparkSession.sparkContext.broadcast((model.grams, model.contexts))
-
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = ToxicityModel(*shared.value)
-        for batch in batches:
-            found = [own.features(t.as_py()).tolist() for t in batch.column(1)]
-            yield pa.record_batch([pa.array(found, pa.list_(pa.float64())), batch.column(2)], ["features", "label"])
-
+    counted = stored(gram_counts(docs, known.filter(~calibrated(F.col("doc_id")))), "sequence-counts")
+    gains = stored(sequence_gains(counted), "sequence-gains")
+    start = gains.filter(F.col("piece") == START).first()
+    model = ToxicityModel(gains, start.gain if start else 0.0)
     sample = labelled_sample(docs, known.filter(calibrated(F.col("doc_id"))), SAMPLE)
-    rows = sorted(map(tuple, sample.mapInArrow(measured, "features array<double>, label int").collect()))
+    rows = sorted((r.features, r.label) for r in with_features(sample.select("text", "label"), model).collect())
     model.weights = calibrate(np.array([r[0] for r in rows]).reshape(-1, TOP + 2), np.array([r[1] for r in rows], float))
     return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every row of ``docs``; a null text is scored as an empty one."""
-    shared = docs.sparkSession.sparkContext.broadcast((model.grams, model.contexts, model.weights))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = ToxicityModel(*shared.value)
-        for batch in batches:
-            scores = pa.array([own.score(t.as_py()) for t in batch.column(1)], pa.float64())
-            yield pa.record_batch([batch.column(0), scores], ["doc_id", "score"])
-
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(scored, "doc_id long, score double")
-    return rows.select(
+    rows = with_features(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), model)
+    total = sum(F.col("features")[i] * float(w) for i, w in enumerate(model.weights))
+    score = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), total))))
+    return rows.withColumn("score", score).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )
 

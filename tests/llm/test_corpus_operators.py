@@ -163,6 +163,50 @@ def test_quality_and_toxicity_on_held_out_documents(labelled, odd_docs, no_docs)
     assert toxicity.score_toxicity(odd_docs, model).filter("score BETWEEN 0 AND 1").count() == odd_docs.count()
 
 
+def test_toxic_words_seen_once_count_in_a_large_vocabulary(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghilmnoprstu", k=10)) for _ in range(100_000)]
+    docs = [(i, " ".join(words[i::600])) for i in range(600)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(600)], "doc_id long, toxic int")
+    model = toxicity.toxicity_model(spark.createDataFrame(docs, "doc_id long, text string"), labels)
+    model.weights = np.array(toxicity.USUAL)  # no word repeats, so there is nothing to calibrate on
+    ids = {r.doc_id for r in labels.filter(~toxicity.held_out(labels.doc_id) & ~toxicity.calibrated(labels.doc_id)).collect()}
+    again = spark.createDataFrame([(i, t) for i, t in docs if i in ids], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(again, model).collect()}
+    assert min(x for i, x in scores.items() if i % 5 == 0) > max(x for i, x in scores.items() if i % 5)
+
+
+def test_word_scores_are_those_of_both_models(spark, monkeypatch):
+    words = {"abab": (3, 1), "abc": (0, 2), "abcdefghijklmnop": (1, 0), "bcdefghijklmnopq": (1, 2)}
+    counts, follows = {}, {}
+    for word, both in words.items():
+        for end in range(2, len(word) + 3):
+            gram = f"^{word}$"[max(0, end - 13) : end]
+            counts[gram] = [a + b for a, b in zip(counts.get(gram, (0, 0)), both)]
+    for gram in counts:
+        follows[gram[-4:]] = follows.get(gram[-4:], 0) + 1
+
+    def likelihood(gram, c):
+        after = [n[c] for g, n in counts.items() if g[:-1] == gram[:-1]]
+        left = 0.75 * sum(n > 0 for n in after) / sum(after) if sum(after) else 1.0
+        shared = follows.get(gram[-4:], 0) / max(1, sum(n for t, n in follows.items() if t[:-1] == gram[-4:-1]))
+        return max(counts[gram][c] - 0.75, 0) / max(1, sum(after)) + left * shared if gram in counts else left
+
+    grams = spark.createDataFrame([(g, *n) for g, n in counts.items()], "gram string, ordinary long, toxic long")
+    gains = toxicity.sequence_gains(grams)
+    model = toxicity.ToxicityModel(gains, gains.filter("piece = '^'").first().gain)
+    asked = [*words, "abd", "zz", "a", "xbcdefghijklmnopq", "abcdefghijklmnopqrs"]
+    found = dict(rows(toxicity.word_scores(spark.createDataFrame([(w,) for w in asked], "word string"), model)))
+    for word in asked:
+        grams = [f"^{word}$"[max(0, end - 13) : end] for end in range(2, len(word) + 3)]
+        assert abs(found[word] - sum(np.log(likelihood(g, 1) / likelihood(g, 0)) for g in grams) / (len(word) + 1)) < 1e-6
+    # Words that are joined give a text the same features as words that every task has.
+    texts = spark.createDataFrame([(1, "abab abc zz zz abc"), (2, None), (3, "abd")], "doc_id long, text string")
+    every = sorted(rows(toxicity.with_features(texts, model)))
+    monkeypatch.setattr(toxicity, "COMMON", 0)
+    assert sorted(rows(toxicity.with_features(texts, model))) == every
+
+
 def test_frequent_sequences_stay_within_the_limit(spark):
     counts = spark.createDataFrame([("a", 3, 2), ("b", 0, 2), ("c", 1, 1), ("d", 1, 0)], "gram string, ordinary long, toxic long")
     for most, kept in ((0, ""), (1, "a"), (2, "a"), (3, "abc"), (4, "abcd"), (9, "abcd")):
