@@ -84,19 +84,30 @@ def is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def word_before(text: Column, start: Column) -> Column:
+    """The word before a position, in lower case; opening brackets and the like right before the position are passed over."""
+    near = F.substring(text, F.greatest(start - 39, F.lit(1)), F.least(start, F.lit(40)))
+    return F.lower(F.regexp_extract(near, rf"([^{BLANKS}]+)(?:[{BLANKS}]+[^{BLANKS}\p{{L}}0-9]*)?$", 1))
+
+
 def format_spans(text: Column, kind: str) -> Column:
-    """Array of ``start, place, kind, end, value`` of one format; ``place`` is the kind's place in the list."""
+    """Array of ``start, place, kind, end, value, before`` of one format; ``place`` is the kind's place in the list."""
     place = list(FORMATS).index(kind)
     spans = F.transform(
         F.filter(matches(text, FORMATS[kind]), lambda x: is_valid(kind, x["value"])),
         lambda x: F.struct(
-            x["start"].alias("start"), F.lit(place).alias("place"), F.lit(kind).alias("kind"), x["end"].alias("end"), x["value"].alias("value")
+            x["start"].alias("start"),
+            F.lit(place).alias("place"),
+            F.lit(kind).alias("kind"),
+            x["end"].alias("end"),
+            x["value"].alias("value"),
+            word_before(text, x["start"]).alias("before"),
         ),
     )
     return F.when(text.rlike(NEEDED[kind]), spans).otherwise(F.array().cast(SPANS))
 
 
-SPANS = "array<struct<start:int,place:int,kind:string,end:int,value:string>>"
+SPANS = "array<struct<start:int,place:int,kind:string,end:int,value:string,before:string>>"
 
 
 def _listed(spans: Column) -> Column:
@@ -112,13 +123,7 @@ def identifiers(text: Column) -> Column:
             x["start"].alias("start"),
             x["end"].alias("end"),
             F.lower(x["value"]).alias("value"),
-            F.lower(
-                F.regexp_extract(
-                    F.substring(text, F.greatest(x["start"] - 39, F.lit(1)), F.least(x["start"], F.lit(40))),
-                    rf"([^{BLANKS}]+)[{BLANKS}]+$",
-                    1,
-                )
-            ).alias("before"),
+            word_before(text, x["start"]).alias("before"),
         ),
     )
     empty = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
@@ -141,7 +146,7 @@ def confident_patterns(mentions: DataFrame) -> DataFrame:
         patterns = values.groupBy("before").agg(
             F.sum("score").alias("sum"), F.count("*").alias("values"), F.sum("known").alias("support")
         )
-        patterns = stored(patterns.selectExpr("before", "sum / (values + 1) AS score", "support"), "patterns")
+        patterns = stored(patterns.select("before", (F.col("sum") / (F.col("values") + 1)).alias("score"), "support"), "patterns")
         if step < ROUNDS - 1:
             rated = graph.join(patterns, "before").groupBy("value").agg(F.avg("score").alias("score"))
             scored = graph.join(stored(rated, "pattern-values"), "value")
@@ -164,14 +169,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = texts.select("id", "text_key", *(c.alias(k) for k, c in spans.items()), identifiers(F.col("text")).alias("words"))
     found = stored(found, "personal-data").withColumn("base", F.array_sort(F.concat(*FORMATS)))
     overlaps = lambda x: F.exists("base", lambda b: (b["start"] < x["end"]) & (b["end"] > x["start"]))
-    mentions = stored(
-        found.filter(F.size("words") > 0)
-        .select("id", "text_key", F.explode(F.transform("words", lambda x: F.struct(x.alias("word"), overlaps(x).alias("known")))).alias("m"))
-        .select("id", "text_key", "m.word.*", "m.known"),
-        "mentions",
+    mention = lambda known: lambda x: F.struct(
+        x["start"].alias("start"), x["end"].alias("end"), F.lower(x["value"]).alias("value"), x["before"].alias("before"), F.lit(known).alias("known")
     )
+    every = F.concat(F.transform("base", mention(True)), F.transform(F.filter("words", lambda x: ~overlaps(x)), mention(False)))
+    mentions = stored(found.select("id", "text_key", F.inline(every)), "mentions")
     new = mentions.filter("NOT known").join(confident_patterns(mentions), "before")
-    kind = F.struct(F.col("start"), F.lit(len(FORMATS)).alias("place"), F.lit("id").alias("kind"), F.col("end"), F.col("value"))
+    kind = F.struct(F.col("start"), F.lit(len(FORMATS)).alias("place"), F.lit("id").alias("kind"), F.col("end"), F.col("value"), F.col("before"))
     by_row = new.groupBy("id", "text_key").agg(F.array_sort(F.collect_set(kind)).alias("new"))
     every = F.array_sort(F.concat("base", F.coalesce("new", F.array().cast(SPANS))))
     return found.join(by_row, ["id", "text_key"], "left").select(

@@ -241,6 +241,19 @@ def test_personal_data(spark, odd_docs, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+def test_contexts_are_learnt_from_every_format(spark):
+    # Invented identifiers.
+    letters = "abcdefghijklmnopqrstu"
+    texts = [f"please write to ({c}@x.example.org) now" for c in letters] + [f"he can ring +1 (017) 555-01{i} now" for i in range(10, 31)]
+    texts += ["please write to k12345 now", "he can ring 5550-1999 now", "it has number 12345 now"]
+    # Mostly followed by other numbers, so what stands after it is not personal.
+    texts += [f"the code {c}@x.example.org" for c in letters[:8]] + [f"the code {i}" for i in range(70_000, 70_030)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs).collect()}
+    assert [spans[i] for i in (42, 43, 44)] == ["id:16:22", "id:12:21", ""]
+    assert {spans[i] for i in range(53, 83)} == {""}
+
+
 def test_licences(spark, odd_docs, no_docs):
     texts = ["Some text.\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0.\nmore", "He lost his fishing licence again.", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
