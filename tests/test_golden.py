@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from log_rows import rows_of
 from rasflow.functions.parsing import parse_log_lines
 from rasflow.operators import analyses, counts, serving
 from rasflow.operators.snapshots import snapshot_history

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from log_rows import rows_of
 from rasflow.operators.heavy_hitters import approx_top_k, frequent_items
 from rasflow.plans import history
 

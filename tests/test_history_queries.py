@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duckdb_rows, rows_of, same_bag
+from log_rows import duckdb_rows, rows_of, same_bag
 from rasflow.plans import activity, activity_sql, history, history_sql
 
 CASES = [
@@ -41,6 +41,6 @@ def test_job_matches_its_sql(request, spark, scale, name, job, sql, ordered):
 
 
 def rows_of_list(rows):
-    from conftest import normalized
+    from log_rows import normalized
 
     return normalized(rows)

@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from log_rows import rows_of
 from rasflow.operators.intervals import top_k_covering
 
 interval = st.tuples(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of, same_bag
+from log_rows import rows_of, same_bag
 from rasflow.functions.keys import dashed_date
 from rasflow.operators import counts, serving
 from rasflow.operators.reports import report_record

@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from conftest import duckdb_rows, rows_of, same_bag
+from log_rows import duckdb_rows, rows_of, same_bag
 from rasflow.plans import live_tables, live_tables_sql
 from rasflow.schema import RECORD_SCHEMA
 from rasflow.sources.records import read_log_stream

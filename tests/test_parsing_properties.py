@@ -7,7 +7,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import rows_of
+from log_rows import rows_of
 from rasflow.functions.parsing import decode_payload, parse_log_lines
 from rasflow.functions.rendering import format_log_lines, json_quote
 from rasflow.schema import EVENT_SCHEMA

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duckdb_rows, rows_of, same_bag
+from log_rows import duckdb_rows, rows_of, same_bag
 from rasflow.plans import serving, serving_sql, speed, speed_sql
 
 CASES = [

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of, same_bag
+from log_rows import rows_of, same_bag
 from rasflow.operators.reports import export_record, report_record
 from rasflow.plans import batch, history, live, upkeep
 from rasflow.sources.history import read_history, write_history

@@ -15,7 +15,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of, same_bag
+from log_rows import rows_of, same_bag
 from rasflow.operators import serving
 from rasflow.operators.counts import running_counts
 from rasflow.operators.snapshots import snapshot_history
