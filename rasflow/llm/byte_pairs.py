@@ -13,6 +13,7 @@ import heapq
 import json
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +26,8 @@ from tokenizers import Tokenizer
 from rasflow.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-#: Words whose ids a task remembers, and the longest of them in bytes.
-REMEMBERED = 200_000
+#: Words and pieces of words of late whose ids a task remembers, and the longest of them.
+REMEMBERED = 400_000
 LONGEST_REMEMBERED = 64
 #: Texts that a task encodes or decodes before it hands them on.
 TEXTS_AT_ONCE = 500
@@ -45,30 +46,32 @@ def read_vocabulary(path: str) -> str:
     return content
 
 
-def merge_symbols(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
+def merge_symbols(symbols: list[int], ranks: dict[tuple[int, int], int], merged: list[int]) -> list[int]:
     """Merge neighbours in ``symbols``, lowest rank first and then from the left, until no merge is left.
 
-    ``merges`` gives the rank and the new symbol of each pair.
+    ``ranks`` gives the rank of each pair that can merge, and ``merged`` the new symbol of each rank.
     """
-    symbols, end = [*symbols], len(symbols)
-    before, after = list(range(-1, end - 1)), list(range(1, end + 1))
-    queue = [(*merges[pair], at) for at, pair in enumerate(zip(symbols, symbols[1:])) if pair in merges]
-    queue = [(rank, at, new) for rank, new, at in queue]
+    symbols, end = [*symbols, -1], len(symbols)
+    before, after = list(range(-1, end)), list(range(1, end + 2))
+    # The rank of each symbol's merge with the next one. A queue entry of another rank is stale.
+    current = [ranks.get(pair, -1) for pair in zip(symbols, symbols[1:])]
+    queue = [rank * end + at for at, rank in enumerate(current) if rank >= 0]
     heapq.heapify(queue)
     while queue:
-        rank, at, new = heapq.heappop(queue)
-        right = after[at]
-        if right >= end or merges.get((symbols[at], symbols[right])) != (rank, new):
-            continue  # stale: one of the two has been merged since
-        symbols[at], symbols[right] = new, -1
-        after[at] = after[right]
-        if after[at] < end:
-            before[after[at]] = at
-        for left in (before[at], at):
-            if left >= 0 and after[left] < end:
-                found = merges.get((symbols[left], symbols[after[left]]))
-                if found:
-                    heapq.heappush(queue, (found[0], left, found[1]))
+        rank, at = divmod(heapq.heappop(queue), end)
+        if current[at] != rank:
+            continue
+        gone = after[at]
+        right, left = after[gone], before[at]
+        symbols[at], symbols[gone], current[gone] = merged[rank], -1, -1
+        after[at], before[right] = right, at
+        current[at] = rank = ranks.get((symbols[at], symbols[right]), -1)
+        if rank >= 0:
+            heapq.heappush(queue, rank * end + at)
+        if left >= 0:
+            current[left] = rank = ranks.get((symbols[left], symbols[at]), -1)
+            if rank >= 0:
+                heapq.heappush(queue, rank * end + left)
     return [s for s in symbols if s >= 0]
 
 
@@ -82,31 +85,54 @@ class WordIds(dict):
         self.ids = model["vocab"]
         self.suffix = model["end_of_word_suffix"]
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self.ranks = {(self.ids[a], self.ids[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.merged = [self.ids[a + b] for a, b in pairs]
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
         self.special_pattern = re.compile("(%s)" % "|".join(map(re.escape, self.special))) if self.special else None
         # Unicode rules for case, composed letters and word limits are the library's own.
         rules = Tokenizer.from_str(vocabulary)
         self.normalize = rules.normalizer.normalize_str
         self.split = rules.pre_tokenizer.pre_tokenize_str
-
-    def encode(self, word: str) -> list[int]:
-        found: list[int] = []
+        # Printable ASCII signs stand for themselves as bytes, and no rule looks beyond one of them.
+        self.plain = str.maketrans({c: self.normalize(c) for c in map(chr, range(33, 127))})
+        self.pieces: dict[str, bytes] = {}
+        self.older: tuple[dict[bytes, bytes], dict[str, bytes]] = {}, {}
+
+    def encode_piece(self, piece: str) -> bytes:
+        signs = [*piece[:-1], piece[-1] + self.suffix]
+        found = merge_symbols([self.ids[s] for s in signs if s in self.ids], self.ranks, self.merged)
+        return struct.pack(f"<{len(found)}I", *found)
+
+    def split_word(self, word: str) -> list[str]:
+        """The normalised pieces of a word, written as signs for bytes."""
+        if word.isascii() and word.isalpha():
+            return [word.translate(self.plain)]
+        return [piece for piece, _ in self.split(self.normalize(word))]
+
+    def encode(self, word: str) -> bytes:
+        found = []
         for part in self.special_pattern.split(word) if self.special_pattern else [word]:
             if part in self.special:
-                found.append(self.special[part])
+                found.append(struct.pack("<I", self.special[part]))
                 continue
-            for piece, _ in self.split(self.normalize(part)):
-                signs = [*piece[:-1], piece[-1] + self.suffix]
-                found += merge_symbols([self.ids[s] for s in signs if s in self.ids], self.merges)
-        return found
+            for piece in self.split_word(part) if part else ():
+                known = self.pieces.get(piece) or self.older[1].get(piece) or self.encode_piece(piece)
+                if len(piece) <= LONGEST_REMEMBERED:
+                    self.pieces[piece] = known
+                found.append(known)
+        return b"".join(found)
 
     def __missing__(self, word: bytes) -> bytes:
-        packed = np.array(self.encode(word.decode("utf-8", "replace")), "<u4").tobytes()
+        packed = self.older[0].get(word)
+        if packed is None:
+            packed = self.encode(word.decode("utf-8", "replace"))
         if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
-                self.clear()
             self[word] = packed
+        if len(self) + len(self.pieces) > REMEMBERED:
+            # Words seen of late are found in the older half, so frequent ones are never encoded again.
+            self.older = dict(self), self.pieces
+            self.pieces = {}
+            self.clear()
         return packed
 
 
