@@ -1,20 +1,21 @@
 """Toxicity by class-conditional Kneser-Ney models.
 
-Two models tell how likely a word is in toxic and in ordinary documents,
-character by character after what the word began with. Each discounts its own
-counts and backs off to one lower order that both share: in how many different
-places a character follows the few before it. An expression too rare to tell
-the classes apart so gets about the same likelihood from both, and forms of a
-word that were never seen are judged by their stem. A word's log-likelihoods
-are compared per character; a document is judged by its most telling words and
-by its mean.
-
-The models are tables with all character sequences of the labelled documents,
-and each different word is scored once, by a join.
+Two models tell how likely a word is in toxic and in ordinary documents, letter
+by letter after all that the word began with. Each discounts its own counts and
+backs off to one lower order that both share: in how many different words a
+letter follows that beginning. An expression too rare to tell the classes apart
+so gets about the same likelihood from both, and forms of a word that were
+never seen are judged by their stem. A document is judged by its most telling
+words and by the difference of its two log-likelihoods per word.
+
+The models are counts of words. Words are scored where the counts of those that
+begin alike are, each different word once, so neither texts nor parts of words
+are moved.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -30,9 +31,9 @@ from rasflow.llm.bloom import with_possible
 from rasflow.llm.tables import held_out, labelled_sample, one_label, stored
 from rasflow.sources.tables import read_table
 
-#: Characters before the next one that the classes' own counts look at, and that the shared counts do.
-CONTEXT = 12
-SHARED_CONTEXT = 3
+#: First letters of a word that are told at once, so that words can be dealt to tasks by them.
+HEAD = 3
+CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
 #: Labelled documents of either class on which scores are calibrated.
 SAMPLE = 3_000
@@ -41,11 +42,11 @@ THRESHOLD = 0.3
 COMMON = 200_000
 #: Scores are multiples of one part in this many, so their sums don't depend on the order.
 PARTS = float(1 << 30)
-START, END = "^", "$"
+END = ""
 WORDS = re.compile(r"[^\W\d_]+")
 TOP = 3
 #: Weights of the three most telling words, the mean and the constant that suit most corpora.
-USUAL = (4.0, 4.0, 2.0, 0.0, -8.0)
+USUAL = (0.7, 0.7, 0.35, 0.0, -8.0)
 
 
 def calibrated(doc_id: Column) -> Column:
@@ -53,23 +54,17 @@ def calibrated(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 8 == 3
 
 
-def gram_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``gram, ordinary, toxic``: occurrences in all labelled documents of either class.
+def word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``word, ordinary, toxic``: occurrences in all labelled documents of either class.
 
     Texts without a label are mostly left where they are, by a Bloom filter of
-    the labelled ids. Words are counted first, so a text is taken apart once and
-    common words move as one row for each task.
+    the labelled ids. Common words move as one row for each task.
     """
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]+"), F.lit(0)))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    count = [F.sum((F.col("label") == x).cast("long")).alias(n) for x, n in enumerate(("ordinary", "toxic"))]
     labelled = with_possible(texts, "doc_id", labels).filter("possible").drop("possible").join(labels, "doc_id")
-    counted = labelled.select("label", words.alias("word")).groupBy("word").agg(*count)
-    padded = F.concat(F.lit(START), F.col("word"), F.lit(END)).alias("padded")
-    placed = counted.select(padded, "ordinary", "toxic").withColumn("end", F.explode(F.sequence(F.lit(2), F.length("padded"))))
-    start = F.greatest(F.col("end") - CONTEXT, F.lit(1))
-    gram = F.substring("padded", start, F.col("end") - start + 1).alias("gram")
-    return placed.groupBy(gram).agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+    count = [F.sum((F.col("label") == x).cast("long")).alias(n) for x, n in enumerate(CLASSES)]
+    return labelled.select("label", words.alias("word")).groupBy("word").agg(*count)
 
 
 def most_frequent(counts: DataFrame, most: int, frequency: str = "ordinary + toxic") -> DataFrame:
@@ -84,70 +79,94 @@ def most_frequent(counts: DataFrame, most: int, frequency: str = "ordinary + tox
     return counts.filter(occurs >= running.filter(F.col("rows") <= most).select(F.min("occurs")).scalar())
 
 
-def _rounded(score: Column) -> Column:
-    return F.rint(score * PARTS) / PARTS
+@dataclass
+class ToxicityModel:
+    """The table of :func:`word_counts`, its totals over all beginnings, and the calibration."""
 
+    counts: DataFrame
+    start: Place
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(TOP + 2))
 
-def sequence_gains(counts: DataFrame) -> DataFrame:
-    """``piece, gain``: what each character sequence in a word adds to ``log(toxic / ordinary)``.
 
-    ``counts`` comes from :func:`gram_counts`. A context adds what any unseen
-    character after it would, and a known sequence adds its difference from that.
-    A sequence that is both has the sum, as a word that holds it goes on from it.
-    """
-    tail = F.expr(f"right(gram, {SHARED_CONTEXT + 1})")
-    before = lambda x: F.expr(f"left({x}, length({x}) - 1)")
-    follows = counts.groupBy(tail.alias("tail")).agg(F.count("*").alias("follows")).withColumn("lower", before("tail"))
-    lower = follows.groupBy("lower").agg(F.sum("follows").alias("all"))
-    shared = follows.join(lower, "lower").select("tail", (F.col("follows") / F.col("all")).alias("shared"))
-    known = counts.withColumn("tail", tail).join(shared, "tail")
-    classes = ("ordinary", "toxic")
-    contexts = known.groupBy(before("gram").alias("context")).agg(
-        F.collect_list(F.struct("gram", *classes, "shared")).alias("next"),
-        *(F.sum(c).alias(f"sum_{c}") for c in classes),
-        *(F.count_if(F.col(c) > 0).alias(f"kinds_{c}") for c in classes),
-    )
-    # Share of a context's likelihood that goes to the lower order.
-    left = {c: F.when(F.col(f"sum_{c}") > 0, DISCOUNT * F.col(f"kinds_{c}") / F.col(f"sum_{c}")).otherwise(1.0) for c in classes}
-    likely = lambda x, c: F.greatest(x[c] - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"sum_{c}"), F.lit(1)) + F.col(f"left_{c}") * x["shared"]
-    unseen = F.log(F.col("left_toxic") / F.col("left_ordinary"))
-    piece = lambda name, gain: F.struct(name.alias("piece"), _rounded(gain).alias("gain"))
-    gains = F.transform("next", lambda x: piece(x["gram"], F.log(likely(x, "toxic") / likely(x, "ordinary")) - unseen))
-    pieces = contexts.withColumns({f"left_{c}": x for c, x in left.items()}).select(
-        F.inline(F.concat(F.array(piece(F.col("context"), unseen)), gains))
-    )
-    return pieces.groupBy("piece").agg(F.sum("gain").alias("gain"))
+class Place:
+    """What follows one beginning of a word: the words there, and for either class its occurrences and kinds of next sign."""
 
+    __slots__ = ("counts", "kinds", "words", "next")
 
-@dataclass
-class ToxicityModel:
-    """The table of :func:`sequence_gains`, what the start of every word adds, and the calibration."""
+    def __init__(self, counts: tuple[int, int] = (0, 0), kinds: tuple[int, int] = (0, 0), words: int = 0):
+        self.counts, self.kinds, self.words, self.next = [*counts], [*kinds], words, {}
+
+    def left(self, c: int) -> float:
+        """The share of likelihood that class ``c`` leaves to the shared order."""
+        return DISCOUNT * self.kinds[c] / self.counts[c] if self.counts[c] else 1.0
+
+    def gain(self, after: Place | None) -> float:
+        """``log(toxic / ordinary)`` of going on to ``after``, a place that no known word reaches if it is None."""
+        if after is None:
+            return math.log(self.left(1) / self.left(0))
+        shared = after.words / self.words
+        ordinary, toxic = (
+            max(after.counts[c] - DISCOUNT, 0.0) / max(self.counts[c], 1) + self.left(c) * shared for c in (0, 1)
+        )
+        return math.log(toxic / ordinary)
 
-    gains: DataFrame
-    start: float
-    weights: np.ndarray = field(default_factory=lambda: np.zeros(TOP + 2))
+
+def signs(word: str) -> list[str]:
+    """The steps in which a word is told: its first letters at once, the others one by one, and its end."""
+    return [word[:HEAD], *word[HEAD:], END]
+
+
+def add_word(place: Place, steps: list[str], counts: tuple[int, int]) -> None:
+    """Count a word at every place that it passes after ``place``."""
+    for sign in steps:
+        after = place.next.get(sign)
+        if after is None:
+            after = place.next[sign] = Place()
+        for c in (0, 1):
+            place.kinds[c] += not after.counts[c] and counts[c] > 0
+            after.counts[c] += counts[c]
+        after.words += 1
+        place = after
+
+
+def score_word(start: Place, first: Place | None, word: str) -> float:
+    """The difference of a word's two log-likelihoods; ``first`` is the place after its first letters."""
+    total, place = start.gain(first), first
+    for sign in signs(word)[1:]:
+        if place is None:
+            break
+        after = place.next.get(sign)
+        total += place.gain(after)
+        place = after
+    return round(total * PARTS) / PARTS
 
 
 def word_scores(words: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Adds ``score`` to different ``word``s: the difference of their two log-likelihoods, per character."""
-    padded = words.select("word", F.concat(F.lit(START), F.col("word"), F.lit(END)).alias("padded"))
-    # Up to CONTEXT characters from the start are a known sequence and the next one's context at once.
-    first = F.transform(F.sequence(F.lit(2), F.least(F.length("padded"), F.lit(CONTEXT))), lambda n: F.substring(F.col("padded"), F.lit(1), n))
-    later = F.when(
-        F.length("padded") > CONTEXT,
-        F.flatten(
-            F.transform(
-                F.sequence(F.lit(1), F.length("padded") - CONTEXT),
-                lambda at: F.when(at == 1, F.array(F.substring(F.col("padded"), at, F.lit(CONTEXT + 1)))).otherwise(
-                    F.array(F.substring(F.col("padded"), at, F.lit(CONTEXT)), F.substring(F.col("padded"), at, F.lit(CONTEXT + 1)))
-                ),
-            )
-        ),
-    ).otherwise(F.array().cast("array<string>"))
-    pieces = with_possible(padded.select("word", F.explode(F.concat(first, later)).alias("piece")), "piece", model.gains)
-    sums = pieces.filter("possible").join(model.gains, "piece").groupBy("word").agg(F.sum("gain").alias("sum"))
-    score = (F.coalesce("sum", F.lit(0.0)) + model.start) / (F.length("word") + 1)
-    return words.join(sums, "word", "left").withColumn("score", _rounded(score)).drop("sum")
+    """Adds ``score`` to different ``word``s; ``words`` has ``word, texts``.
+
+    Words that begin alike are scored in one task, next to the known words that begin so.
+    """
+    start = model.start
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head, top = None, Place()
+        for batch in batches:
+            found = []
+            for word, texts, ordinary, toxic in zip(*(c.to_pylist() for c in batch.columns[1:])):
+                if word[:HEAD] != head:
+                    head, top = word[:HEAD], Place()
+                if texts is None:
+                    add_word(top, signs(word), (ordinary, toxic))
+                else:
+                    found.append((word, texts, score_word(start, top.next.get(head), word)))
+            columns = zip(*found) if found else [()] * 3
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.float64()))], ["word", "texts", "score"])
+
+    none = F.lit(None).cast("long")
+    known = model.counts.select("word", none.alias("texts"), *CLASSES)
+    both = known.union(words.select("word", "texts", none, none)).withColumn("head", F.substring("word", 1, HEAD))
+    near = both.select("head", "word", "texts", *CLASSES).repartition("head").sortWithinPartitions("head", F.col("texts").isNotNull())
+    return near.mapInArrow(scored, "word string, texts long, score double")
 
 
 def words_of(text: str | None) -> Counter[str]:
@@ -165,7 +184,7 @@ def with_features(texts: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.record_batch([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "texts"])
 
     words = texts.select("text").mapInArrow(counted, "word string, texts long").groupBy("word").agg(F.sum("texts").alias("texts"))
-    scores = stored(word_scores(stored(words, "words"), model), "word-scores")
+    scores = stored(word_scores(words, model), "word-scores")
     common = most_frequent(scores, COMMON, "texts").select("word", "score").toArrow()
     shared = texts.sparkSession.sparkContext.broadcast(dict(zip(*(c.to_pylist() for c in common.columns))))
     kept = [c for c in texts.columns if c != "text"]
@@ -210,13 +229,18 @@ def calibrate(rows: np.ndarray, labels: np.ndarray, rounds: int = 50) -> np.ndar
     return weights
 
 
+def counted_model(counts: DataFrame) -> ToxicityModel:
+    """An uncalibrated model from :func:`word_counts`."""
+    heads = counts.groupBy(F.substring("word", 1, HEAD)).agg(*(F.sum(c).alias(c) for c in CLASSES), F.count("*").alias("words"))
+    sums = [F.coalesce(F.sum(c), F.lit(0)) for c in (*CLASSES, "words")]
+    *counted, words, ordinary, toxic = heads.agg(*sums, *(F.count_if(F.col(c) > 0) for c in CLASSES)).first()
+    return ToxicityModel(counts, Place(tuple(counted), (ordinary, toxic), words))
+
+
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Counts from all labelled documents that are not held out, calibration on a bounded sample of others."""
     known = one_label(labels, "toxic").filter(~held_out(F.col("doc_id")))
-    counted = stored(gram_counts(docs, known.filter(~calibrated(F.col("doc_id")))), "sequence-counts")
-    gains = stored(sequence_gains(counted), "sequence-gains")
-    start = gains.filter(F.col("piece") == START).first()
-    model = ToxicityModel(gains, start.gain if start else 0.0)
+    model = counted_model(stored(word_counts(docs, known.filter(~calibrated(F.col("doc_id")))), "word-counts"))
     sample = labelled_sample(docs, known.filter(calibrated(F.col("doc_id"))), SAMPLE)
     rows = sorted((r.features, r.label) for r in with_features(sample.select("text", "label"), model).collect())
     model.weights = calibrate(np.array([r[0] for r in rows]).reshape(-1, TOP + 2), np.array([r[1] for r in rows], float))

@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-import random
-
 import pytest
+from made_up import made_up_text
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, copies int, key_0 string, label string"
 
 
-def made_up_text(seed: int, words: int = 120) -> str:
-    """Words drawn at random, made up for the tests."""
-    rng = random.Random(seed)
-    return " ".join("".join(rng.choices("abcdefghilmnoprstu", k=rng.randint(2, 8))) for _ in range(words)) + "."
-
-
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     long_text = made_up_text(1, 20_000)

@@ -22,7 +22,7 @@ from rasflow.llm import (
     url_filter,
 )
 from rasflow.llm.components import connected_components
-from tests.llm.conftest import made_up_text
+from made_up import made_up_text
 
 
 def rows(df):
@@ -177,29 +177,34 @@ def test_toxic_words_seen_once_count_in_a_large_vocabulary(spark):
 
 
 def test_word_scores_are_those_of_both_models(spark, monkeypatch):
-    words = {"abab": (3, 1), "abc": (0, 2), "abcdefghijklmnop": (1, 0), "bcdefghijklmnopq": (1, 2)}
-    counts, follows = {}, {}
+    words = {"abab": (3, 1), "abc": (0, 2), "abcdefghijklmnop": (1, 0), "abcdefgxy": (1, 2), "ab": (5, 0), "zzz": (2, 2)}
+    counts, kinds = {}, {}
     for word, both in words.items():
-        for end in range(2, len(word) + 3):
-            gram = f"^{word}$"[max(0, end - 13) : end]
-            counts[gram] = [a + b for a, b in zip(counts.get(gram, (0, 0)), both)]
-    for gram in counts:
-        follows[gram[-4:]] = follows.get(gram[-4:], 0) + 1
-
-    def likelihood(gram, c):
-        after = [n[c] for g, n in counts.items() if g[:-1] == gram[:-1]]
+        path = (word[:3], *word[3:], "$")
+        for end in range(1, len(path) + 1):
+            counts[path[:end]] = [a + b for a, b in zip(counts.get(path[:end], (0, 0)), both)]
+            kinds[path[:end]] = kinds.get(path[:end], 0) + 1
+
+    def likelihood(path, c):
+        after = [n[c] for p, n in counts.items() if p[:-1] == path[:-1]]
         left = 0.75 * sum(n > 0 for n in after) / sum(after) if sum(after) else 1.0
-        shared = follows.get(gram[-4:], 0) / max(1, sum(n for t, n in follows.items() if t[:-1] == gram[-4:-1]))
-        return max(counts[gram][c] - 0.75, 0) / max(1, sum(after)) + left * shared if gram in counts else left
-
-    grams = spark.createDataFrame([(g, *n) for g, n in counts.items()], "gram string, ordinary long, toxic long")
-    gains = toxicity.sequence_gains(grams)
-    model = toxicity.ToxicityModel(gains, gains.filter("piece = '^'").first().gain)
-    asked = [*words, "abd", "zz", "a", "xbcdefghijklmnopq", "abcdefghijklmnopqrs"]
-    found = dict(rows(toxicity.word_scores(spark.createDataFrame([(w,) for w in asked], "word string"), model)))
+        shared = kinds.get(path, 0) / sum(n for p, n in kinds.items() if p[:-1] == path[:-1])
+        return max(counts[path][c] - 0.75, 0) / max(1, sum(after)) + left * shared if path in counts else left
+
+    def score(word):
+        path, total = (word[:3], *word[3:], "$"), 0.0
+        for end in range(1, len(path) + 1):
+            total += np.log(likelihood(path[:end], 1) / likelihood(path[:end], 0))
+            if path[:end] not in counts:
+                break
+        return total
+
+    model = toxicity.counted_model(spark.createDataFrame([(w, *n) for w, n in words.items()], "word string, ordinary long, toxic long"))
+    asked = [*words, "abd", "zz", "a", "abce", "abcdefghijk", "abcdefgxyz"]
+    found = {r.word: r.score for r in toxicity.word_scores(spark.createDataFrame([(w, 1) for w in asked], "word string, texts long"), model).collect()}
+    assert found.keys() == set(asked)
     for word in asked:
-        grams = [f"^{word}$"[max(0, end - 13) : end] for end in range(2, len(word) + 3)]
-        assert abs(found[word] - sum(np.log(likelihood(g, 1) / likelihood(g, 0)) for g in grams) / (len(word) + 1)) < 1e-6
+        assert abs(found[word] - score(word)) < 1e-6, word
     # Words that are joined give a text the same features as words that every task has.
     texts = spark.createDataFrame([(1, "abab abc zz zz abc"), (2, None), (3, "abd")], "doc_id long, text string")
     every = sorted(rows(toxicity.with_features(texts, model)))
