@@ -16,7 +16,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from rasflow.plans import activity, failures, history, live, live_tables, serving, speed, upkeep
+from rasflow.plans import activity, cycle, failures, history, live, live_tables, serving, speed, upkeep
 from rasflow.session import build_session
 from rasflow.sources.records import read_log_stream
 from rasflow.sources.store import ViewStore
@@ -39,6 +39,7 @@ JOBS = {
         merge_error_counts merge_least_busy_node merge_top_dates batch_report realtime_report merge_counts
         realtime_report_exact""",
     activity: "alert_flag_frequency component_level_counts node_bursts",
+    cycle: "layer_cycle",
     failures: "message_patterns node_reliability failure_precursors",
 }
 
@@ -53,7 +54,7 @@ def find_job(name: str):
 def stored_in(job, path: str) -> dict:
     """The arguments by which ``job`` uses the store at ``path``."""
     store = ViewStore(path)
-    places = {"hist": store.layer("batch"), "live": store.layer("speed"), "path": store.path("history/events")}
+    places = {"hist": store.layer("batch"), "live": store.layer("speed"), "path": store.path("history/events"), "store": store}
     # The first two arguments are the session and what to read.
     used = {name: places[name] for name in list(inspect.signature(job).parameters)[2:] if name in places}
     if not used:

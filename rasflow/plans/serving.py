@@ -157,18 +157,21 @@ def realtime_report(
     return _report(record, hist, "realtime_report")
 
 
-def merged_counts(spark: SparkSession, root: str) -> tuple[ViewStore, DataFrame]:
-    """History's uncut counts plus the current live counts, per metric and key."""
-    hist = history_store(spark, root)
-    live = changed_count_store(spark, root)
+def stored_counts(spark: SparkSession, hist: ViewStore, live: ViewStore) -> DataFrame:
+    """The uncut counts of both layers' stores, added per metric and key."""
     history_counts = live_metric_counts(batch.read_counts(spark, hist))
-    live_counts = serving.latest_counts(live.read_snapshots(spark, STREAM_COUNTS, METRIC_SCHEMA))
-    return hist, serving.merge_counts(history_counts, live_counts)
+    return serving.merge_counts(history_counts, serving.latest_counts(live.read_snapshots(spark, STREAM_COUNTS, METRIC_SCHEMA)))
 
 
-def merge_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Exact merge of history and live counts per metric and key."""
-    return serving.merge_counts(history.batch_counts(spark, root), latest_counts(spark, root))
+def merge_counts(
+    spark: SparkSession, root: str, hist: ViewStore | None = None, live: ViewStore | None = None
+) -> DataFrame:
+    """Exact merge of history and live counts per metric and key, from the given stores or from the tables."""
+    if hist and live:
+        return stored_counts(spark, hist, live)
+    past = live_metric_counts(batch.read_counts(spark, hist)) if hist else history.batch_counts(spark, root)
+    now = live.read_snapshots(spark, STREAM_COUNTS, METRIC_SCHEMA) if live else None
+    return serving.merge_counts(past, latest_counts(spark, root) if now is None else serving.latest_counts(now))
 
 
 def exact_stacked(spark: SparkSession, hist: ViewStore, counts: DataFrame) -> DataFrame:
@@ -192,8 +195,15 @@ def exact_stacked(spark: SparkSession, hist: ViewStore, counts: DataFrame) -> Da
     )
 
 
-def realtime_report_exact(spark: SparkSession, root: str) -> DataFrame:
-    """The corrected realtime record: layers added per key before ranking."""
-    hist, counts = merged_counts(spark, root)
-    record = report_record(exact_stacked(spark, hist, counts), resynch_field="total_resynch_counts")
+def realtime_report_exact(
+    spark: SparkSession, root: str, hist: ViewStore | None = None, live: ViewStore | None = None
+) -> DataFrame:
+    """The corrected realtime record: layers added per key before ranking.
+
+    With the stores of earlier runs of both layers, no log is read.
+    """
+    hist, live = hist or history_store(spark, root), live or changed_count_store(spark, root)
+    record = report_record(
+        exact_stacked(spark, hist, stored_counts(spark, hist, live)), resynch_field="total_resynch_counts"
+    )
     return _report(record, hist, "realtime_report_exact")
