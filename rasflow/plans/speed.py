@@ -24,6 +24,7 @@ from rasflow.schema import (
     TOTAL_RESYNCH_COUNTS,
 )
 from rasflow.session import fresh_folder, use_utc
+from rasflow.sources.merging import MergingWriter, read_merged
 from rasflow.sources.records import read_log_stream
 from rasflow.sources.store import ViewStore
 from rasflow.sources.tables import table_path
@@ -93,7 +94,7 @@ def stack_speed_views(views: dict[str, DataFrame], with_epoch: bool = False) ->
 
 
 def read_snapshots(spark: SparkSession, store: ViewStore, name: str) -> DataFrame:
-    return store.read_snapshots(spark, name, SPEED_VIEW_SCHEMAS[name])
+    return read_merged(spark, store, name, SPEED_VIEW_SCHEMAS[name])
 
 
 def final_snapshot(spark: SparkSession, store: ViewStore, name: str) -> DataFrame:
@@ -209,6 +210,32 @@ def speed_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
     return stack_speed_views({name: read_snapshots(spark, store, name) for name in SPEED_VIEWS}, with_epoch=True)
 
 
+def compact_speed_store(spark: SparkSession, root: str, merges: int = 3) -> DataFrame:
+    """All snapshots of the four speed views after the closed epochs were merged several times while more were written.
+
+    The snapshots are those of :func:`speed_snapshot_history`, one folder for
+    each epoch as a stream leaves them. At the end the newest epoch is written
+    again, as after a failed micro-batch.
+    """
+    recorded = snapshot_store(spark, root)
+    store, _ = speed_store(spark)
+    for name, schema in SPEED_VIEW_SCHEMAS.items():
+        snapshots = read_snapshots(spark, recorded, name).coalesce(1)
+        epochs = sorted(r.epoch_id for r in snapshots.select("epoch_id").distinct().collect())
+        writer = MergingWriter(store, name)
+        for part in range(merges):
+            new = epochs[len(epochs) * part // merges : len(epochs) * (part + 1) // merges]
+            if new:
+                store.replace_epochs(snapshots.where(F.col("epoch_id").between(new[0], new[-1])), name)
+                writer.remember(new)
+                writer.merge(spark, schema)
+        if epochs:
+            writer.merge(spark, schema)
+            store.replace_epochs(snapshots.where(F.col("epoch_id") == epochs[-1]), name)
+    stored = {name: read_merged(spark, store, name, schema) for name, schema in SPEED_VIEW_SCHEMAS.items()}
+    return stack_speed_views(stored, with_epoch=True)
+
+
 def latest_counts(spark: SparkSession, root: str) -> DataFrame:
     """Current live count per metric and key, from the appended changed counts."""
     store = changed_count_store(spark, root)

@@ -53,9 +53,12 @@ class ViewStore:
         The rows land in partition ``epoch_id``; a retried epoch overwrites
         only its own partition, so snapshots are never duplicated.
         """
-        tagged = df.withColumn("epoch_id", F.lit(epoch_id).cast("bigint"))
+        self.replace_epochs(df.withColumn("epoch_id", F.lit(epoch_id).cast("bigint")), name)
+
+    def replace_epochs(self, df: DataFrame, name: str) -> None:
+        """Write the snapshots of several epochs (``df`` has ``epoch_id``), each in place of what its epoch held."""
         (
-            self._writer(tagged)
+            self._writer(df)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("epoch_id")

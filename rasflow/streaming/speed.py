@@ -39,6 +39,7 @@ from rasflow.schema import (
     TOP5_DATES,
     TOTAL_RESYNCH_COUNTS,
 )
+from rasflow.sources.merging import MergingWriter
 from rasflow.sources.records import read_log_stream
 from rasflow.sources.store import ViewStore
 
@@ -91,19 +92,24 @@ def start_speed_views(
     keep_history: bool = True,
     views: Iterable[str] = SPEED_VIEWS,
     encoding: str = "raw",
+    merge_after: int = 0,
 ) -> list[StreamingQuery]:
     """Start one running query per speed view; returns the started queries.
 
     ``keep_history`` appends every snapshot (the serving layer reads them
-    all); otherwise each view holds only its newest snapshot.
+    all); otherwise each view holds only its newest snapshot. With
+    ``merge_after``, snapshots are merged after every so many micro-batches,
+    so that a job that runs for months leaves few files.
     """
     events = stream_events(records, encoding)
     started = []
     for name in views:
+        merging = keep_history and merge_after
+        writer = MergingWriter(store, name, merge_after) if merging else SnapshotWriter(store, name, keep_history)
         query = (
             SPEED_ANALYSES[name](events)
             .writeStream.outputMode("complete")
-            .foreachBatch(SnapshotWriter(store, name, keep_history))
+            .foreachBatch(writer)
             .option("checkpointLocation", f"{checkpoint_root}/{name}")
             .trigger(**(trigger or DEPLOYED_TRIGGER))
             .start()
