@@ -31,10 +31,10 @@ JOBS = {
         parse_null_profile date_datetime_mismatch duplicate_lines""",
     live: """decode_stream_records parse_stream_records stream_duplicate_records event_lateness_profile
         late_event_share fold_live_into_history""",
-    live_tables: "clean_live_events live_hourly_levels",
+    live_tables: "clean_live_events live_hourly_levels live_failure_alerts",
     speed: """speed_views speed_views_overwrite speed_views_as_deployed stream_fatal_error_count
         stream_resynch_by_month stream_top_dates stream_least_busy_node stream_counts stream_counts_history
-        latest_counts speed_snapshot_history""",
+        latest_counts speed_snapshot_history compact_speed_store""",
     serving: """snapshot_error_sum snapshot_resynch_avg snapshot_top_dates snapshot_least_busy_node
         merge_error_counts merge_least_busy_node merge_top_dates batch_report realtime_report merge_counts
         realtime_report_exact""",

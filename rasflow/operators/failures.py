@@ -80,6 +80,26 @@ def node_reliability(events: DataFrame) -> DataFrame:
     )
 
 
+def failure_spans(events: DataFrame, gap: float = SAME_FAILURE) -> DataFrame:
+    """``node, started, last, events``: each node's events, joined to one failure while at most ``gap`` seconds apart.
+
+    ``events`` has ``node`` and ``at`` in seconds. They are first joined within a
+    day, so only one row for each failure of a day meets in a node's own window.
+    """
+
+    def joined(spans: DataFrame, keys: list[str]) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("started")
+        opens = F.coalesce(F.col("started") - F.lag("last").over(order) > gap, F.lit(True))
+        numbered = spans.withColumn("opens", opens.cast("long")).withColumn("number", F.sum("opens").over(order))
+        return numbered.groupBy(*keys, "number").agg(
+            F.min("started").alias("started"), F.max("last").alias("last"), F.sum("events").alias("events")
+        )
+
+    moments = events.groupBy("node", F.col("at").alias("started")).agg(F.count("*").alias("events"))
+    days = joined(moments.withColumns({"last": F.col("started"), "day": F.floor(F.col("started") / DAY)}), ["node", "day"])
+    return joined(days.drop("number", "day"), ["node"]).drop("number")
+
+
 def failure_precursors(events: DataFrame) -> DataFrame:
     """For each message pattern, how many of its events a FATAL event on the same node follows within an hour.
 

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from rasflow.plans.speed import record_stream, speed_store
 from rasflow.schema import EVENT_SCHEMA
+from rasflow.streaming.alerts import current_alerts, start_failure_alerts
 from rasflow.streaming.clean import CLEAN_EVENTS, HOURLY_LEVELS, start_clean_events, start_hourly_levels
 from rasflow.streaming.speed import REPLAY_TRIGGER, await_all
 
@@ -29,3 +30,10 @@ def live_hourly_levels(spark: SparkSession, root: str) -> DataFrame:
     await_all(start_hourly_levels(record_stream(spark, root), store, checkpoints, REPLAY_TRIGGER))
     changes = store.read_snapshots(spark, HOURLY_LEVELS, HOURLY_SCHEMA)
     return changes.groupBy("hour", "level").agg(F.max_by("count", "epoch_id").alias("count"))
+
+
+def live_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """One alert for each failure of a node in the live feed, cleared once the node has been quiet."""
+    store, checkpoints = speed_store(spark)
+    await_all([start_failure_alerts(record_stream(spark, root), store, checkpoints, REPLAY_TRIGGER)])
+    return current_alerts(spark, store)

@@ -27,7 +27,7 @@ NEEDED = ("timestamp", "date", "node", "datetime", "message_type", "system_compo
 MOST_HOURS_LATE = 48
 
 
-def _with_lines(records: DataFrame) -> DataFrame:
+def with_lines(records: DataFrame) -> DataFrame:
     """Events of the records, with each record's position, payload, line and send time."""
     lines = records.select(
         "partition", "offset", "value", F.col("timestamp").alias("sent_at"), decode_payload(F.col("value"), "json").alias("line")
@@ -62,7 +62,7 @@ def start_clean_events(
     A retry may come at any time later, so the state keeps a digest of every
     line seen; use :data:`rasflow.session.LARGE_STATE_CONF` for long runs.
     """
-    rows = _with_lines(records)
+    rows = with_lines(records)
     whole = rows.where(~is_broken()).withColumn("digest", F.sha2("line", 256))
     clean = whole.select("digest", *EVENT_COLUMNS).dropDuplicates(["digest"]).select(*EVENT_COLUMNS)
     broken = rows.where(is_broken()).select("partition", "offset", "value")
@@ -81,7 +81,7 @@ def start_hourly_levels(
     ``uncounted_events``. That is decided by the record alone and not by a
     watermark, which one node clock running ahead would move for all others.
     """
-    rows = _with_lines(records)
+    rows = with_lines(records)
     oldest = F.col("sent_at") - F.expr(f"INTERVAL {MOST_HOURS_LATE} HOURS")
     counted = F.coalesce(F.col("datetime") >= oldest, F.lit(False))
     hours = rows.where(counted).groupBy(F.date_trunc("hour", "datetime").alias("hour"), "level").count()
