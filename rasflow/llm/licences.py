@@ -62,7 +62,7 @@ SHARED = 0.6
 
 
 def paragraph_words(paragraph: Column) -> Column:
-    return F.regexp_extract_all(F.lower(paragraph), F.lit(r"[\p{L}0-9]+(?:-[\p{L}0-9]+)*"), F.lit(0))
+    return F.regexp_extract_all(F.lower(paragraph), F.lit(r"[\p{L}0-9]++(?:-[\p{L}0-9]++)*+"), F.lit(0))
 
 
 def _features(paragraphs: DataFrame) -> DataFrame:
