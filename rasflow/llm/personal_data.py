@@ -10,6 +10,8 @@ data stands are reported as well.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from rasflow.sources.tables import read_table
 #: The formats, in the order in which spans with the same start are listed. A match
 #: starts where a run of its characters does: from later in the run it can't succeed either.
 FORMATS = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
@@ -34,29 +36,64 @@ CONFIDENT = 0.8
 SUPPORT = 5
 
 
+#: Matches whose positions are summed up together.
+TOGETHER = 256
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _running(lengths: Column) -> Column:
+    """The sum of all elements before each one, for few elements."""
+    last = lambda sums: F.element_at(sums, -1)
+    return F.aggregate(lengths, F.array(F.lit(0)), lambda sums, n: F.concat(sums, F.array(last(sums) + n)))
+
+
+def _starts(lengths: Column) -> Column:
+    """The sum of all elements before each one: within portions first, so that many take little more time than few."""
+    portions = F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / TOGETHER).cast("int"))
+    portion = lambda i: F.slice(lengths, i * TOGETHER + 1, F.lit(TOGETHER))
+    total = lambda part: F.aggregate(part, F.lit(0), lambda sum_, n: sum_ + n)
+    ahead = lambda offsets: F.flatten(
+        F.transform(
+            portions,
+            lambda i: F.slice(F.transform(_running(portion(i)), lambda n: n + F.get(offsets, i)), F.lit(1), F.size(portion(i))),
+        )
+    )
+    return _with(_running(F.transform(portions, lambda i: total(portion(i)))), ahead)
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """Array of ``value, start, end`` for the leftmost matches that don't overlap; positions count code points.
+    """Array of ``value, start, end, before`` for the leftmost matches that don't overlap; positions count code points.
 
-    The text is cut at the matches; the lengths of the pieces tell where each match stands.
+    The text is cut at the matches; the lengths of the pieces tell where each
+    match stands. ``before`` is the word before it, in lower case, as far as it
+    doesn't reach beyond the start of the match before.
     """
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), values.alias("value"))
-    none = F.array().cast("array<struct<value:string,start:int,end:int>>")
-    start = lambda found, x: F.coalesce(F.try_element_at(found, F.lit(-1))["end"], F.lit(0)) + F.length(x["gap"])
-    return F.aggregate(
-        F.slice(pairs, 1, F.size(values)),
-        none,
-        lambda found, x: F.concat(
-            found,
-            F.array(
-                F.struct(
-                    x["value"].alias("value"),
-                    start(found, x).cast("int").alias("start"),
-                    (start(found, x) + F.length(x["value"])).cast("int").alias("end"),
-                )
+    none = F.array().cast("array<struct<value:string,start:int,end:int,before:string>>")
+
+    def placed(pieces: Column) -> Column:
+        starts = _with(F.transform(pieces, lambda x: F.length(x["gap"]) + F.length(x["value"])), _starts)
+        return F.zip_with(
+            pieces,
+            starts,
+            lambda x, start: F.struct(
+                x["value"].alias("value"),
+                (start + F.length(x["gap"])).alias("start"),
+                (start + F.length(x["gap"]) + F.length(x["value"])).alias("end"),
+                last_word(F.concat(x["previous"], x["gap"])).alias("before"),
             ),
-        ),
-    )
+        )
+
+    def zipped(values: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values))
+        previous = F.slice(F.concat(F.array(F.lit("")), values), F.lit(1), F.size(values))
+        return F.arrays_zip(gaps.alias("gap"), values.alias("value"), previous.alias("previous"))
+
+    found = lambda values: F.when(F.size(values) > 0, _with(zipped(values), placed)).otherwise(none)
+    return _with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), found)
 
 
 def _digits(value: Column) -> Column:
@@ -84,10 +121,9 @@ def is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def word_before(text: Column, start: Column) -> Column:
-    """The word before a position, in lower case; opening brackets and the like right before the position are passed over."""
-    near = F.substring(text, F.greatest(start - 39, F.lit(1)), F.least(start, F.lit(40)))
-    return F.lower(F.regexp_extract(near, rf"([^{BLANKS}]+)(?:[{BLANKS}]+[^{BLANKS}\p{{L}}0-9]*)?$", 1))
+def last_word(text: Column) -> Column:
+    """The last word of a text, in lower case; opening brackets and the like after it are passed over."""
+    return F.lower(F.regexp_extract(text, rf"(?<![^{BLANKS}])([^{BLANKS}]++)(?:[{BLANKS}]++[^{BLANKS}\p{{L}}0-9]*+)?$", 1))
 
 
 def format_spans(text: Column, kind: str) -> Column:
@@ -101,7 +137,7 @@ def format_spans(text: Column, kind: str) -> Column:
             F.lit(kind).alias("kind"),
             x["end"].alias("end"),
             x["value"].alias("value"),
-            word_before(text, x["start"]).alias("before"),
+            x["before"].alias("before"),
         ),
     )
     return F.when(text.rlike(NEEDED[kind]), spans).otherwise(F.array().cast(SPANS))
@@ -123,7 +159,7 @@ def identifiers(text: Column) -> Column:
             x["start"].alias("start"),
             x["end"].alias("end"),
             F.lower(x["value"]).alias("value"),
-            word_before(text, x["start"]).alias("before"),
+            x["before"].alias("before"),
         ),
     )
     empty = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")

@@ -246,6 +246,50 @@ def test_personal_data(spark, odd_docs, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+def base_spans(text: str) -> list[tuple[int, int, str]]:
+    """The spans of the four formats by plain Python."""
+    formats = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def fits(kind: str, value: str) -> bool:
+        digits = [int(c) for c in re.sub("[^0-9]", "", value)]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in value.split("."))
+        if kind == "card":
+            doubled = [d * 2 - 9 * (d > 4) if i % 2 else d for i, d in enumerate(reversed(digits))]
+            return 14 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
+
+    found = []
+    for place, (kind, pattern) in enumerate(formats.items()):
+        found += [(m.start(), place, kind, m.end()) for m in re.finditer(pattern, text) if fits(kind, m[0])]
+    return [(start, end, kind) for start, _, kind, end in sorted(found)]
+
+
+def test_personal_data_is_that_of_plain_python(spark):
+    # Invented identifiers, cut and joined at random.
+    rng = random.Random(8)
+    parts = ["a.b@x.example.org", "@", "10.0.0.255", "999.1", "4111 1111 1111 1111", "+1 (555) 010-9999", "é漢 ", ". ", "7", "-", "word\n"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in personal_data.find_personal_data(docs).collect():
+        listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in base_spans(texts[row.doc_id]))
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest(), texts[row.doc_id]
+
+
+def test_texts_full_of_parts_and_numbers(spark):
+    texts = ["a@" + "b." * 100_000 + "c", "1.2.3.4 " * 500 + "12345 " * 20_000, "released under the license " + "x-" * 100_000 + "y"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
+    assert (found[0].n_email, found[1].n_ip) == (1, 500)
+    assert found[1].spans.split(",")[499] == "ip:3992:3999"
+    assert licences.find_licences(docs, licences.licence_classifier(docs)).count() == 3
+
+
 def test_contexts_are_learnt_from_every_format(spark):
     # Invented identifiers.
     letters = "abcdefghijklmnopqrstu"
