@@ -184,10 +184,20 @@ def changed_count_store(spark: SparkSession, root: str) -> ViewStore:
     return store
 
 
+def without_unchanged(history: DataFrame) -> DataFrame:
+    """The rows of a changed-count history whose count differs from the one before; a key's first count always stays.
+
+    The store keeps the others too, as they show which minutes hold records.
+    """
+    before = F.lag("n").over(Window.partitionBy("metric", "key").orderBy("epoch_id"))
+    kept = history.withColumn("before", before).where("before IS NULL OR n != before")
+    return kept.select("metric", "key", "n", "epoch_id")
+
+
 def stream_counts_history(spark: SparkSession, root: str) -> DataFrame:
     """Every changed count that a per-minute run of ``stream_counts`` appends, with its epoch."""
     history = changed_count_store(spark, root).read_snapshots(spark, STREAM_COUNTS, METRIC_SCHEMA)
-    return history.select("metric", "key", "n", "epoch_id")
+    return without_unchanged(history)
 
 
 def snapshot_store(spark: SparkSession, root: str, views: tuple[str, ...] = tuple(SPEED_VIEWS)) -> ViewStore:

@@ -31,3 +31,12 @@ def test_sums_agree_with_the_tables(spark, odd_root):
     for r in speed.stream_counts_history(spark, odd_root).orderBy("epoch_id").collect():
         latest[r.metric, r.key] = r.n
     assert latest == {(r.metric, r.key): r.n for r in speed.latest_counts(spark, odd_root).collect()}
+
+
+def test_counts_that_stay_the_same_are_no_change(spark):
+    # In minute 2 the month has events but no new match, and so has the day without a key in minute 3.
+    stored = [("resynch", "2024-6", 0, 0), ("resynch", "2024-6", 1, 1), ("resynch", "2024-6", 1, 2), ("resynch", "2024-6", 2, 5)]
+    stored += [("date", None, 1, 1), ("date", None, 1, 3), ("date", None, 2, 4)]
+    history = spark.createDataFrame(stored, "metric string, key string, n long, epoch_id long")
+    found = {tuple(r) for r in speed.without_unchanged(history).collect()}
+    assert found == set(stored) - {("resynch", "2024-6", 1, 2), ("date", None, 1, 3)}
