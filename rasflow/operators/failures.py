@@ -31,7 +31,7 @@ def message_patterns(history: DataFrame, live: DataFrame) -> DataFrame:
     )
 
 
-def _timed(events: DataFrame) -> DataFrame:
+def timed_events(events: DataFrame) -> DataFrame:
     return events.where("node IS NOT NULL AND datetime IS NOT NULL").withColumn("at", F.unix_seconds("datetime"))
 
 
@@ -42,7 +42,7 @@ def node_reliability(events: DataFrame) -> DataFrame:
     day; only one row for each day meets in a node's own window, so a node that
     logs a third of all events does not load one task.
     """
-    seconds = _timed(events).where("level = 'FATAL'").groupBy("node", "at").agg(F.count("*").alias("events"))
+    seconds = timed_events(events).where("level = 'FATAL'").groupBy("node", "at").agg(F.count("*").alias("events"))
     day = F.floor(F.col("at") / DAY).alias("day")
     before = F.lag("at").over(Window.partitionBy("node", "day").orderBy("at"))
     later_start = F.when(F.col("at") - F.col("before") > SAME_FAILURE, F.col("at"))
@@ -107,7 +107,7 @@ def failure_precursors(events: DataFrame) -> DataFrame:
     after ``t``, or the first one of the next hour at most an hour after
     ``t``. So each node needs two times for an hour, and no pairs of events.
     """
-    timed = _timed(events).withColumn("hour", F.floor(F.col("at") / HOUR))
+    timed = timed_events(events).withColumn("hour", F.floor(F.col("at") / HOUR))
     none = F.lit(None).cast("long")
     own = F.struct(F.col("hour"), F.col("at").alias("last"), none.alias("upcoming"))
     hour_before = F.struct((F.col("hour") - 1).alias("hour"), none.alias("last"), F.col("at").alias("upcoming"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rasflow.operators import failures
+from rasflow.operators import failures, outages, sequences
 from rasflow.plans.history import all_history_events
 from rasflow.plans.live import parse_stream_records
 
@@ -22,3 +22,18 @@ def node_reliability(spark: SparkSession, root: str) -> DataFrame:
 def failure_precursors(spark: SparkSession, root: str) -> DataFrame:
     """How often a FATAL event follows each kind of message on the same node within an hour."""
     return failures.failure_precursors(all_history_events(spark, root))
+
+
+def midplane_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Outages of neighbouring nodes, with the node where each began, for repair crews."""
+    return outages.midplane_outages(all_history_events(spark, root))
+
+
+def nodes_failing_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of nodes that repeatedly fail at the same time, to trace shared power, cooling or links."""
+    return outages.nodes_failing_together(all_history_events(spark, root))
+
+
+def failure_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Sequences of warnings that often come before a node fails, as patterns to watch for."""
+    return sequences.failure_sequences(all_history_events(spark, root))
