@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rasflow.plans.failures import failure_precursors
 from rasflow.plans.speed import record_stream, speed_store
 from rasflow.schema import EVENT_SCHEMA
 from rasflow.streaming.alerts import current_alerts, start_failure_alerts
 from rasflow.streaming.clean import CLEAN_EVENTS, HOURLY_LEVELS, start_clean_events, start_hourly_levels
+from rasflow.streaming.risk import current_risks, start_failure_risks
 from rasflow.streaming.speed import REPLAY_TRIGGER, await_all
 
 HOURLY_SCHEMA = T.StructType(
@@ -37,3 +39,12 @@ def live_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
     store, checkpoints = speed_store(spark)
     await_all([start_failure_alerts(record_stream(spark, root), store, checkpoints, REPLAY_TRIGGER)])
     return current_alerts(spark, store)
+
+
+def live_failure_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Live warnings, rated by how often their kind preceded failures in history, and whether a failure followed."""
+    store, checkpoints = speed_store(spark)
+    store.write_view(failure_precursors(spark, root).select("pattern", "share"), "history_shares")
+    shares = store.read_view(spark, "history_shares")
+    await_all([start_failure_risks(record_stream(spark, root), shares, store, checkpoints, REPLAY_TRIGGER)])
+    return current_risks(spark, store)

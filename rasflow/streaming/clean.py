@@ -43,6 +43,12 @@ def is_broken() -> Column:
     return F.col("value").isNull() | F.col("line").startswith('"') | missing
 
 
+def is_counted() -> Column:
+    """Whether an event has a time, and one at most 48 hours older than its record."""
+    oldest = F.col("sent_at") - F.expr(f"INTERVAL {MOST_HOURS_LATE} HOURS")
+    return F.coalesce(F.col("datetime") >= oldest, F.lit(False))
+
+
 def _append(rows: DataFrame, store: ViewStore, name: str, checkpoint_root: str, trigger: dict | None) -> StreamingQuery:
     """Append rows to a table; the file sink's log keeps a retried batch from adding them twice."""
     return (
@@ -82,9 +88,7 @@ def start_hourly_levels(
     watermark, which one node clock running ahead would move for all others.
     """
     rows = with_lines(records)
-    oldest = F.col("sent_at") - F.expr(f"INTERVAL {MOST_HOURS_LATE} HOURS")
-    counted = F.coalesce(F.col("datetime") >= oldest, F.lit(False))
-    hours = rows.where(counted).groupBy(F.date_trunc("hour", "datetime").alias("hour"), "level").count()
+    hours = rows.where(is_counted()).groupBy(F.date_trunc("hour", "datetime").alias("hour"), "level").count()
     kept = (
         hours.writeStream.outputMode("update")
         .foreachBatch(SnapshotWriter(store, HOURLY_LEVELS))
@@ -92,5 +96,5 @@ def start_hourly_levels(
         .trigger(**(trigger or DEPLOYED_TRIGGER))
         .start()
     )
-    apart = rows.where(~counted).select("partition", "offset", "sent_at", *EVENT_COLUMNS)
+    apart = rows.where(~is_counted()).select("partition", "offset", "sent_at", *EVENT_COLUMNS)
     return [kept, _append(apart, store, UNCOUNTED_EVENTS, checkpoint_root, trigger)]
