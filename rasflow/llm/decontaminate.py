@@ -8,7 +8,8 @@ characters. Sampled steps of the walk are hash keys; several walks and several
 samples of each bring recall to the target. Windows of documents are hashed at
 regular distances, windows of the items at every character, so that a copy
 always holds some window in line with one of the item's. Windows that meet are
-checked by exact edit distance of the whole item.
+checked by exact edit distance of the whole item. Items too short for a window
+are searched as they are, as whole words.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +31,10 @@ from rasflow.sources.tables import read_table
 EDITS = 0.2
 WALKS = 2
 SAMPLES = 4
-SAMPLED_STEPS = 12
-#: Item lengths from which a window length and distance apply; shorter items are left out.
-SIZES = ((80, 48, 32), (40, 24, 16), (20, 12, 8))
+#: Sampled steps for each character of a window, and the least number of them.
+SAMPLED_SHARE, LEAST_SAMPLED = 0.84, 12
+#: Item lengths from which a window length and distance apply. An item has several windows, so that one with few edits is among them.
+SIZES = ((80, 24, 10), (20, 12, 4))
 #: Items that one pass over the documents looks for.
 ITEMS = 2_000
 #: Characters of documents that are hashed at a time.
@@ -49,12 +53,13 @@ def _codes(text: str) -> np.ndarray:
 def window_keys(codes: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
     """Hash keys of the windows of ``codes`` at ``starts``: a row for each walk and sample."""
     steps = window * 3 // 2
+    picked = max(LEAST_SAMPLED, int(window * SAMPLED_SHARE))
     codes = np.append(codes, np.zeros(steps, np.uint8))
     keys = np.empty((WALKS * SAMPLES, len(starts)), np.uint64)
     for walk in range(WALKS):
         random = np.random.default_rng([walk, window])
         moves = random.integers(0, 2, (steps, 256), np.uint8)
-        sampled = np.stack([np.isin(np.arange(steps), random.choice(steps, SAMPLED_STEPS, False)) for _ in range(SAMPLES)])
+        sampled = np.stack([np.isin(np.arange(steps), random.choice(steps, picked, False)) for _ in range(SAMPLES)])
         own = keys[walk * SAMPLES : (walk + 1) * SAMPLES]
         own[:] = np.arange(1, SAMPLES + 1, dtype=np.uint64)[:, None] + np.uint64(walk * SAMPLES + (window << 8))
         at = starts.astype(np.int64)
@@ -69,15 +74,22 @@ def window_keys(codes: np.ndarray, starts: np.ndarray, window: int) -> np.ndarra
     return keys ^ keys >> np.uint64(32)
 
 
-def best_match(item: str, text: str) -> tuple[int, int]:
-    """Least edit distance of ``item`` to any part of ``text``, and where the first such part ends (Myers, 1999)."""
+def best_match(item: str, text: str, most: int | None = None) -> tuple[int, int]:
+    """Least edit distance of ``item`` to any part of ``text``, and where the first such part ends (Myers, 1999).
+
+    With ``most``, it stops once no part can come within so many edits any more.
+    """
     places: dict[str, int] = defaultdict(int)
     for i, c in enumerate(item):
         places[c] |= 1 << i
     full, last = (1 << len(item)) - 1, 1 << (len(item) - 1)
     up, down, score = full, 0, len(item)
     best = (score, 0)
+    # One more character lowers the distance by at most one.
+    beyond = len(text) + (len(item) if most is None else most)
     for i, c in enumerate(text):
+        if score + i > beyond and best[0] > (most or 0):
+            break
         equal = places.get(c, 0)
         diagonal = (((equal & up) + up) ^ up) | equal | down
         rise, fall = down | (full & ~(diagonal | up)), up & diagonal
@@ -116,6 +128,23 @@ class ItemIndex:
         known[(keys & np.uint64(len(known) - 1)).astype(np.int64) if found else []] = True
         return cls(items, sorted(set(sizes)), keys[order], item[order], offset[order], known)
 
+    @cached_property
+    def short_items(self) -> ahocorasick.Automaton | None:
+        """Items that have no window, to be found all at once."""
+        found = ahocorasick.Automaton()
+        for n, (_, text) in enumerate(self.items):
+            if 0 < len(text) < SIZES[-1][0]:
+                found.add_word(text, [*found.get(text, []), n])
+        found.make_automaton()
+        return found if len(found) else None
+
+    def short_matches(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """``item number, begin, end`` of short items that stand in ``text`` as whole words."""
+        for last, items in self.short_items.iter(text) if self.short_items and text else ():
+            begin, end = last + 1 - len(self.items[items[0]][1]), last + 1
+            if not (text[begin - 1 : begin].isalnum() or text[end : end + 1].isalnum()):
+                yield from ((n, begin, end) for n in items)
+
     def candidates(self, texts: list[str]) -> set[tuple[int, int, int]]:
         """``text number, item number, about where the item would begin``, to a quarter of its length."""
         codes = _codes("".join(texts))
@@ -153,13 +182,16 @@ class ItemIndex:
         for text, item, begin in sorted(self.candidates(texts)):
             wanted = self.items[item][1]
             most = int(len(wanted) * EDITS)
-            slack = most + len(wanted) // 4
+            slack = most + len(wanted) // 8 + 1
             low = max(0, begin - slack)
             part = texts[text][low : max(0, begin) + len(wanted) + slack]
-            edits, end = best_match(wanted, part)
+            edits, end = best_match(wanted, part, most)
             if edits <= most and (edits,) < best.get((text, item), (most + 1,)):
                 back = best_match(wanted[::-1], part[max(0, end - len(wanted) - most) : end][::-1])[1]
                 best[text, item] = (edits, low + end - back, low + end)
+        for text, whole in enumerate(texts):
+            for item, begin, end in self.short_matches(whole):
+                best.setdefault((text, item), (0, begin, end))
         yield from ((text, item, *found) for (text, item), found in best.items())
 
 
@@ -179,7 +211,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     document and item, for the closest copy. Case and blanks don't count; up to
     a fifth of the item's characters may differ. ``begin`` and ``end`` count
     characters of the text in lower case with single spaces. Null and blank
-    texts match nothing, nor do items of under 20 characters.
+    texts match nothing. Items of under 20 characters match only as they are, between
+    other signs than letters and digits.
     """
     found = None
     for index in _indexes(benchmark):

@@ -22,17 +22,15 @@ from rasflow.sources.tables import read_table
 PASSAGE = 600
 #: Labelled documents of either class that the model is fitted on.
 SAMPLE = 3_000
-#: Passages of one document that training looks at, evenly spread; scoring reads all.
-TRAINED_PASSAGES = 24
 THRESHOLD = 0.7
 KINDS = 10
 FEATURES = KINDS + 5
 
 
 def _kinds() -> np.ndarray:
-    """Kind of each character code; those above 255 count as letters."""
-    kinds = np.zeros(256, np.uint8)
-    for code in range(256):
+    """Kind of each character code up to 65,535; the last kind also stands for all codes above, which are mostly emoji."""
+    kinds = np.full(1 + (1 << 16), 9, np.uint8)
+    for code in range(1 << 16):
         c = chr(code)
         kinds[code] = (
             1 if c.isupper() else 0 if c.isalpha() else 2 if c.isdigit() else 3 if c == "\n" else 4 if c.isspace()
@@ -52,8 +50,8 @@ def passages(text: str | None) -> np.ndarray:
         parts[-2:] = [parts[-2] + parts[-1]]
     rows = np.zeros((len(parts), FEATURES), np.float32)
     for row, part in zip(rows, parts):
-        codes = np.frombuffer(part.encode("latin-1", "replace"), np.uint8)
-        row[:KINDS] = np.bincount(CHARACTER_KINDS[codes], minlength=KINDS) / max(1, len(codes))
+        codes = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), np.uint32)
+        row[:KINDS] = np.bincount(CHARACTER_KINDS[np.minimum(codes, 1 << 16)], minlength=KINDS) / max(1, len(codes))
         words = part.split()
         if words:
             row[KINDS:] = (
@@ -110,12 +108,6 @@ class AttentionModel:
         return [x.T @ to_h, to_h.sum(axis=0), h.T @ to_a, h.T @ to_g, (a * g).T @ to_raw, z.T @ off, off.sum(keepdims=True)]
 
 
-def training_bag(text: str | None) -> np.ndarray:
-    """Up to ``TRAINED_PASSAGES`` encoded passages of a text, evenly spread."""
-    rows = passages(text)
-    return rows[np.unique(np.linspace(0, len(rows) - 1, TRAINED_PASSAGES).astype(int))]
-
-
 def fit(bags: list[np.ndarray], labels: list[int], rounds: int = 400, seed: int = 5) -> AttentionModel:
     """Train on bags of passages with Adam; with no labelled document the model scores 0.5."""
     random = np.random.default_rng(seed)
@@ -147,7 +139,7 @@ def quality_model(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Att
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bags = pa.array([training_bag(t.as_py()).tobytes() for t in batch.column(1)], pa.binary())
+            bags = pa.array([passages(t.as_py()).tobytes() for t in batch.column(1)], pa.binary())
             yield pa.record_batch([batch.column(0), bags, batch.column(2)], ["doc_id", "bag", "label"])
 
     sample = labelled_sample(docs, known, most).mapInArrow(encoded, "doc_id long, bag binary, label int")

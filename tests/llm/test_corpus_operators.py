@@ -133,6 +133,37 @@ def test_benchmark_leaks(spark, odd_docs, no_docs):
     assert decontaminate.leaked_items(odd_docs, benchmark.limit(0)).count() == 0
 
 
+def test_edited_items_of_every_length_are_found():
+    rng = random.Random(7)
+    for length in (25, 30, 60, 79, 80, 90, 110, 200, 500):
+        items = [(i, made_up_text(1000 * length + i, length)[:length].strip()) for i in range(60)]
+        for share in (0.05, 0.1):
+            texts = []
+            for _, item in items:
+                changed = list(item)
+                for place in rng.sample(range(len(item)), int(len(item) * share)):
+                    changed[place] = rng.choice(("", "q", changed[place] + "q"))
+                texts.append(made_up_text(rng.randrange(99), 20) + " " + "".join(changed) + " " + made_up_text(5, 20))
+            found = {match[:2] for match in decontaminate.ItemIndex.of(items).matches(texts)}
+            assert sum((i, i) in found for i, _ in items) >= 54, (length, share)
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "What is 2+2?"), (2, "is 2"), (3, "is 2"), (4, "漢字")], "item_id long, text string")
+    texts = ["So: what  IS 2+2? Four.", "this 2 and is 22", "漢字", "漢字漢", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.edits, r.begin, r.end) for r in decontaminate.leaked_items(docs, benchmark).collect()}
+    assert found == {(0, 1, 0, 4, 16), (0, 2, 0, 9, 13), (0, 3, 0, 9, 13), (2, 4, 0, 0, 2)}
+
+
+def test_letters_of_all_scripts_are_letters():
+    for text in ("漢字仮名交じり文", "привет", "letters", "שלום"):
+        assert quality.passages(text)[0, 0] == 1
+    assert quality.passages("ПРИВЕТ")[0, 1] == 1
+    assert quality.passages("\U0001f600—\ud800")[0, :2].sum() == 0
+    assert len(quality.passages("word " * 30_000)) == 250
+
+
 @pytest.fixture(scope="session")
 def labelled(spark):
     rng = random.Random(9)
