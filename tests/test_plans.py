@@ -55,3 +55,21 @@ def test_interval_top_k_limits_before_shuffling(spark, small_root):
     top5 = snapshot_history(speed.minute_events(spark, small_root))["top5_dates"]
     plan = top5._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("WindowGroupLimit") >= 4
+
+
+def test_failure_sequences_shuffle_no_warning_once_per_failure(spark, small_root):
+    from rasflow.operators import sequences
+
+    events = history.all_history_events(spark, small_root)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as with tables too large to be sent to every task
+    try:
+        gathered = plan_of(sequences.warnings_before_failures(events))
+        counted = plan_of(sequences.failure_sequences(events))
+    finally:
+        spark.conf.set(threshold, before)
+    after_match, match, _ = gathered.partition("SortMergeJoin")
+    assert match and "Exchange" not in after_match
+    assert "SortMergeJoin" not in counted and counted.count("Exchange hashpartitioning") == 1
+    assert "partial_count" in counted
