Decode each payload once in clean_live_events

Symptom: clean_live_events used far more CPU than reading, parsing and writing its records takes.
Evidence: Spark pushed the filter for broken records down to the scan, where it decoded the JSON and split the line anew for each of eight conditions, in both queries.
Fix: Whether a record is broken is now a generated column, which the filter stays above, so each query decodes and splits a payload once.
Effect: at 1 GB of input CPU 762 -> 338 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3002 -> 979 s, shuffle 2.65 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 78 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 738 -> 326 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -43,6 +43,16 @@ def is_broken() -> Column:
     return F.col("value").isNull() | F.col("line").startswith('"') | missing
 
 
+def with_broken(rows: DataFrame) -> DataFrame:
+    """Rows of :func:`with_lines` with a flag ``broken``, for filters.
+
+    The flag is a generated column, below which Spark pushes no filter on it.
+    A filter on :func:`is_broken` would go down to the records and decode and
+    split each payload again for every field that it looks at.
+    """
+    return rows.select("*", F.explode(F.array(is_broken())).alias("broken"))
+
+
 def is_counted() -> Column:
     """Whether an event has a time, and one at most 48 hours older than its record."""
     oldest = F.col("sent_at") - F.expr(f"INTERVAL {MOST_HOURS_LATE} HOURS")
@@ -68,10 +78,10 @@ def start_clean_events(
     A retry may come at any time later, so the state keeps a digest of every
     line seen; use :data:`rasflow.session.LARGE_STATE_CONF` for long runs.
     """
-    rows = with_lines(records)
-    whole = rows.where(~is_broken()).withColumn("digest", F.sha2("line", 256))
+    rows = with_broken(with_lines(records))
+    whole = rows.where("NOT broken").withColumn("digest", F.sha2("line", 256))
     clean = whole.select("digest", *EVENT_COLUMNS).dropDuplicates(["digest"]).select(*EVENT_COLUMNS)
-    broken = rows.where(is_broken()).select("partition", "offset", "value")
+    broken = rows.where("broken").select("partition", "offset", "value")
     return [
         _append(clean, store, CLEAN_EVENTS, checkpoint_root, trigger),
         _append(broken, store, BROKEN_RECORDS, checkpoint_root, trigger),

@@ -53,3 +53,22 @@ def test_retries_and_late_events_across_a_restart(spark, tmp_path):
     counts = store.read_snapshots(spark, clean.HOURLY_LEVELS, live_tables.HOURLY_SCHEMA)
     found = counts.selectExpr("date_format(hour, 'dd HH')", "level", "count", "epoch_id").collect()
     assert {tuple(r) for r in found} == {("03 11", "INFO", 2, 0), ("03 11", "INFO", 4, 1), ("01 12", "INFO", 1, 1)}
+
+
+def test_each_payload_is_decoded_once_in_either_query(spark, tmp_path, capsys):
+    # Payloads made up for the test: quoted twice and plain, cut, empty, null, and one with an epoch beyond 64 bits.
+    whole = line("2024-06-03-11.59.59")
+    values = [json.dumps(whole), json.dumps(whole), whole, json.dumps(whole)[:-5], "", None, whole.replace("1717243200", "9" * 19)]
+    rows = [(None, None if v is None else v.encode(), "t", 0, i) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
+    df = df.selectExpr("*", "TIMESTAMP'2024-06-03 12:00:00' AS timestamp", "0 AS timestamp_type")
+    df.select(*RECORD_SCHEMA.names).write.parquet(str(tmp_path / "in"))
+    store = ViewStore(str(tmp_path / "store"))
+    queries = clean.start_clean_events(read_log_stream(spark, str(tmp_path / "in")), store, str(tmp_path / "state"), REPLAY_TRIGGER)
+    await_all(queries)
+    assert store.read_view(spark, clean.CLEAN_EVENTS).count() == 1
+    assert {r.offset for r in store.read_view(spark, clean.BROKEN_RECORDS).collect()} == {3, 4, 5, 6}
+    for query in queries:
+        capsys.readouterr()
+        query.explain()
+        assert capsys.readouterr().out.count("parseJson") == 1
