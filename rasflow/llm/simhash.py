Place each fingerprint at a third of the anchors in op1_near_copies

Symptom: The data that op1_near_copies shuffles grew faster than the documents, as the input to the power 1.17.
Evidence: Each fingerprint was copied to 45 anchors, and those copies made 180 of the 213 MB shuffled at 0.51 GB. Every near pair met at two anchors, and the third part of the fingerprint was searched with 1 differing bit although the first two leave only equal values to it.
Fix: A fingerprint now goes only to anchors up to its own, where each near pair still meets, and in the third part only to its own.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 536 -> 421 s, shuffle 0.33 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 134 -> 84 MB; at 6 GB of input CPU 4636 -> 2924 s, shuffle 3.32 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 6.36 GB, longest task 58 -> 88 s, peak JVM execution memory of a task 336 -> 303 MB; with hot keys, at 0.6 GB of input CPU 510 -> 349 s, shuffle 0.28 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.22 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 135 -> 76 MB.

@@ -1,12 +1,14 @@
 """Near-duplicate documents by SimHash, found with anchor points.
 
-A fingerprint has 64 bits. Two that differ in at most ``distance`` bits differ
-in at most a third of that in one of three parts of about 21 bits. Within a
-part, the code words of a [15, 11] Hamming code, with the other bits free, are
-the anchors: every value has one within 1 bit (the covering radius). Replicated
-to all anchors within the radius plus the part's share of the distance, two
-near fingerprints meet at the anchor of either. They are compared there, and
-only enough links to connect each group leave the comparison.
+A fingerprint has 64 bits, cut into three parts of about 21. Two fingerprints
+that differ in at most 4 bits differ in at most 1 bit in the first part or the
+second, or not at all in the third: otherwise they would differ in 2 + 2 + 1.
+Within a part, the code words of a [15, 11] Hamming code, with the other bits
+free, are the anchors, and every value has its own, at most 1 bit away. A
+fingerprint is placed at its own anchor and at those of all values as near as
+the part asks for, as far as they come before its own. So two near fingerprints
+meet at the first of their own anchors. They are compared there, and only
+enough links to connect each group leave the comparison.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ SEED = 42
 #: First bit and width of each part of a fingerprint.
 PARTS = ((0, 21), (21, 21), (42, 22))
 CODE_BITS = 15
-RADIUS = 1
+MOST_DISTANCE = 8
 #: Anchors with more fingerprints than this are compared in several cells.
 CELL_ROWS = 20_000
 #: Groups up to this size are compared all at once, larger ones by walking through their links.
@@ -71,32 +73,41 @@ def document_fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     return rows.mapInArrow(prints, "id long, text_key long, print long")
 
 
-def _flips(distance: int) -> list[tuple[int, int, int]]:
-    """``part, syndrome, flip``: the changes that turn a value with that syndrome into an anchor near enough."""
+def _to_anchor(value: int) -> int:
+    """The change that turns a value into its own anchor: the code bit that its syndrome names, or none."""
+    syndrome = 0
+    for b in range(CODE_BITS):
+        syndrome ^= b + 1 if value >> b & 1 else 0
+    return 1 << syndrome - 1 if syndrome else 0
+
+
+def _flips(distance: int) -> list[tuple[int, int, int, int]]:
+    """``part, syndrome, own, flip``: the changes that turn a value with that syndrome into its own anchor and into those of near values."""
     rows = []
     for part, (_, width) in enumerate(PARTS):
-        for n in range(RADIUS + distance // len(PARTS) + 1):
-            for bits in itertools.combinations(range(width), n):
-                syndrome = 0
-                for b in bits:
-                    syndrome ^= b + 1 if b < CODE_BITS else 0
-                rows.append((part, syndrome, sum(1 << b for b in bits)))
+        # The shares of all parts add up to ``distance - 2``; a part with a negative share isn't needed.
+        share = (distance - part) // len(PARTS)
+        near = [sum(1 << b for b in bits) for n in range(share + 1) for bits in itertools.combinations(range(width), n)]
+        for syndrome in range(CODE_BITS + 1):
+            own = 1 << syndrome - 1 if syndrome else 0
+            rows += [(part, syndrome, own, flip) for flip in {x ^ _to_anchor(own ^ x) for x in near}]
     return rows
 
 
 def _at_anchors(nodes: DataFrame, distance: int) -> DataFrame:
-    """A row ``id, print, anchor`` for every anchor, of any part, that is near enough to a fingerprint."""
+    """A row ``id, print, anchor`` for each anchor, of any part, that a fingerprint is placed at."""
     parts = (f"struct({i} AS part, shiftrightunsigned(print, {at}) & {(1 << n) - 1}L AS value)" for i, (at, n) in enumerate(PARTS))
     checks = []
     for j in range(CODE_BITS.bit_length()):
         mask = sum(1 << b for b in range(CODE_BITS) if (b + 1) >> j & 1)
         checks.append(f"bit_count(value & {mask}L) % 2 * {1 << j}")
     split = nodes.selectExpr("id", "print", f"inline(array({', '.join(parts)}))")
-    # A fixed table: some 230 changes for each part.
-    flips = nodes.sparkSession.createDataFrame(_flips(distance), "part int, syndrome int, flip long")
+    # A fixed table: at most some 220 changes for each part at the usual distance.
+    flips = nodes.sparkSession.createDataFrame(_flips(distance), "part int, syndrome int, own long, flip long")
     return (
         split.withColumn("syndrome", F.expr(" + ".join(checks)).cast("int"))
         .join(F.broadcast(flips), ["part", "syndrome"])
+        .where("(value ^ flip) <= (value ^ own)")
         .selectExpr("id", "print", "(value ^ flip) + shiftleft(cast(part AS BIGINT), 32) AS anchor")
     )
 
@@ -138,8 +149,8 @@ def near_fingerprints(nodes: DataFrame, distance: int = DISTANCE) -> DataFrame:
     two blocks of them, so that every pair still meets in some cell and no task
     has to hold them all.
     """
-    if distance // len(PARTS) > 1 + RADIUS:
-        raise ValueError("three parts serve distances up to 8 bits")
+    if distance > MOST_DISTANCE:
+        raise ValueError(f"three parts serve distances up to {MOST_DISTANCE} bits")
     placed = _at_anchors(nodes, distance)
     # At most one row for each anchor of the code, 3 * 2**18 of them.
     crowded = placed.groupBy("anchor").count().filter(F.col("count") > CELL_ROWS)

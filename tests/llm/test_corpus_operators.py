@@ -75,6 +75,22 @@ def test_near_fingerprints_lose_no_link(spark, monkeypatch):
     assert {tuple(sorted(r)) for r in found} == near
 
 
+@pytest.mark.parametrize("distance", [0, 1, 2, 3, 4, 8])
+def test_near_fingerprints_meet_with_few_copies(spark, distance):
+    rng = random.Random(distance)
+    pairs = set()
+    for _ in range(300):
+        a = rng.getrandbits(64)
+        b = a ^ sum(1 << x for x in rng.sample(range(64), distance))
+        pairs.add(tuple(sorted(x - (1 << 64) if x >> 63 else x for x in (a, b))))
+    prints = sorted({x for pair in pairs for x in pair})
+    nodes = spark.createDataFrame([(p, p) for p in prints], "id long, print long")
+    found = simhash.near_fingerprints(nodes, distance).select("u.print", "v.print").collect()
+    assert {tuple(sorted(r)) for r in found} == {(a, b) for a, b in pairs if a != b}
+    if distance <= simhash.DISTANCE:
+        assert simhash._at_anchors(nodes, distance).count() < 20 * len(prints)
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     found = {r.doc_id: r for r in simhash.near_duplicates(odd_docs).collect()}
     assert found[3].fingerprint == found[5].fingerprint == "0" * 16
