Join shingles straight from the words in op1_near_copies

Symptom: Most of the CPU time of op1_near_copies goes into hashing the texts in Python.
Evidence: Of its 189 CPU seconds a GB at 0.51 GB, 155 were Python, and finding where each word ends and slicing the text there took over a third of the time for a fingerprint.
Fix: Shingles are now joined from the words themselves, without positions and slices. All fingerprints stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 536 -> 421 s, shuffle 0.33 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 134 -> 84 MB; at 6 GB of input CPU 4636 -> 2924 s, shuffle 3.32 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 6.36 GB, longest task 58 -> 88 s, peak JVM execution memory of a task 336 -> 303 MB; with hot keys, at 0.6 GB of input CPU 510 -> 349 s, shuffle 0.28 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.22 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 135 -> 76 MB.

@@ -48,9 +48,7 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
     words = (text or "").encode("utf-8", "replace").lower().split()
     if not words:
         return 0
-    line = b" ".join(words)
-    stops = list(itertools.accumulate(len(w) + 1 for w in words))
-    shingles = [line[a : b - 1] for a, b in zip([0, *stops], stops[shingle - 1 :] or stops[-1:])]
+    shingles = list(map(b" ".join, zip(*(words[i:] for i in range(shingle))))) or [b" ".join(words)]
     hashes = b"".join(map(xxhash.xxh64_digest, shingles, itertools.repeat(SEED)))
     counts = np.zeros(64, np.int64)
     for at in range(0, len(hashes), 1 << 19):

@@ -54,6 +54,23 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in range(1, 41)}, 101: 100}
 
 
+def test_fingerprints_stay_the_same():
+    texts = [None, "", " \n", "One", "a b c", "a b c d", "A  b\tc\nd e", "ä \ud800 b c d e\x1cf", "x " * 100 + "y"]
+    assert [simhash.fingerprint(x) for x in texts] == [
+        0,
+        0,
+        0,
+        4979828377929325953,
+        -2167479932694485896,
+        -1084981742541653758,
+        6976146784380788992,
+        2838442344336195226,
+        -8805499046555192757,
+    ]
+    assert simhash.fingerprint("a b c d e", 2) == 6994257424920095052
+    assert simhash.fingerprint("a b", 1) == -9205289395534126912
+
+
 def test_near_fingerprints_lose_no_link(spark, monkeypatch):
     rng = random.Random(4)
     prints = {0, -1}
